@@ -21,9 +21,10 @@ from renewcast.operators import model as mdl
 from renewcast.operators import orders as ords
 from renewcast.operators import quality
 from renewcast.operators import sampling as smp
-from renewcast.plans import modeling, reporting, scoring, training
-from renewcast.sources import sinks
+from renewcast.plans import archive, daily_run, modeling, reporting, scoring, training, wide
+from renewcast.sources import landing, sinks
 from renewcast.sources.tables import SourceTables
+from renewcast.streaming import daily_counts, order_status
 from renewcast.workspace import area, fingerprint
 
 log = logging.getLogger(__name__)
@@ -163,9 +164,7 @@ def training_set(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = H
 
 
 def training_set_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    from renewcast.plans.wide import training_set_by_order as wide
-
-    return wide(_tables(spark, source_dir))
+    return wide.training_set_by_order(_tables(spark, source_dir))
 
 
 def training_set_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,7 +184,8 @@ def feature_profile_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_subscriptions(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     t = _tables(spark, source_dir)
-    return life.active_subscriptions(life.typed_paid_terms(t.user_subscriptions), t.subscriptions, ts(as_of))
+    active = life.active_subscriptions(life.typed_paid_terms(t.user_subscriptions), t.subscriptions, ts(as_of))
+    return active.drop("subscription_id")
 
 
 def scoring_labels(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: str | None = None) -> DataFrame:
@@ -428,3 +428,56 @@ def risk_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: s
 def at_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _saved_model(spark, source_dir)
     return reporting.at_risk_summary(reporting.risk_report(model, scoring_set(spark, source_dir), AS_OF))
+
+
+# Landing, archiving and the daily chain ------------------------------------------------------
+
+
+def export_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the seven tables as CSV (replacing any earlier landing) and report what was landed."""
+    folder = area(spark, "landing", fingerprint(source_dir))
+    landing.export_tables(_tables(spark, source_dir), folder)
+    return landing.landing_summary(spark, folder)
+
+
+RUNS = (("scheduled__2021-06-14T15:00:00", "2021-06-14"), ("scheduled__2021-06-15T15:00:00", "2021-06-15"))
+
+
+def run_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the watch list of two runs, then the first again; returns the archive read back."""
+    path = area(spark, "snapshots", fingerprint(source_dir))
+    t = _tables(spark, source_dir)
+    for run_id, day in (*RUNS, RUNS[0]):
+        rows = reporting.renewal_watchlist(scoring.scoring_set(t, day, day), day, day)
+        archive.archive_run(rows, path, "UAE", run_id)
+    return archive.read_archive(spark, path).select(
+        *reporting.WATCHLIST_COLUMNS, "region", "run_id"
+    )
+
+
+def daily_retention_run(
+    spark: SparkSession, source_dir: str, run_id: str = "scheduled__2022-01-01T15:00:00", run_date: str = NOW
+) -> DataFrame:
+    archive_dir = area(spark, "archive", fingerprint(source_dir))
+    return daily_run.daily_retention_run(spark, _tables(spark, source_dir), archive_dir, run_id, run_date)
+
+
+# Streams -------------------------------------------------------------------------------------
+
+
+def _stream_source(source_dir: str, table: str) -> str:
+    # A glob matching exactly the table's file (or folder) lets the file stream source read it.
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def order_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the status stream over the history table until caught up; return the current result table."""
+    work = area(spark, "streams", "order_status", fingerprint(source_dir))
+    order_status.start(spark, _stream_source(source_dir, "order_histories"), work + "/result", work + "/checkpoint").awaitTermination()
+    return order_status.current(spark, work + "/result")
+
+
+def daily_order_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = area(spark, "streams", "daily_counts", fingerprint(source_dir))
+    daily_counts.start(spark, _stream_source(source_dir, "meal_orders"), work + "/result", work + "/checkpoint").awaitTermination()
+    return daily_counts.current(spark, work + "/result")

@@ -48,9 +48,10 @@ def retention_curve(user_subscriptions: DataFrame, steps: int = 12, step_days: i
     """Share of each first-paid-month cohort holding a paid term ``k * step_days`` days after its first start.
 
     Each term is turned into the range of steps it covers (no pairing of
-    terms), then (user, step) pairs are made distinct and counted.
+    terms), then (user, step) pairs are made distinct and counted. Terms
+    without a user id cannot be followed and are left out.
     """
-    terms = life.paid_terms(user_subscriptions).where(F.col("start_date").isNotNull())
+    terms = life.paid_terms(user_subscriptions).where(F.col("start_date").isNotNull() & F.col("user_id").isNotNull())
     first = F.min("start_date").over(Window.partitionBy("user_id"))
     terms = terms.withColumn("f", first)
     step = F.lit(step_days * DAY_US)

@@ -68,7 +68,7 @@ def term_activity(
         return F.sum(F.when(cond, weight).otherwise(F.lit(0)))
 
     def days_with(cond: Column) -> Column:
-        return F.size(F.collect_set(F.when(cond, F.col("schedule_on"))))
+        return F.size(F.collect_set(F.when(cond, F.col("schedule_on")))).cast("bigint")
 
     last = F.struct(
         "schedule_on", "order_id", "history_status", "expected_time", "created_at", "first_issue",

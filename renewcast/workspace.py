@@ -8,6 +8,7 @@ by the session setting ``renewcast.work.dir`` or, failing that, a
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +22,21 @@ def setting(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the session.
+
+    Only a single-machine (``local``) session without one gets a fresh
+    temporary folder; on a cluster the setting must name a shared folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = setting(spark, "spark.checkpoint.dir")
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="renewcast-")
     if configured:
         sc.setCheckpointDir(configured)
-        return configured
+        return sc.getCheckpointDir()
     return None
 
 
@@ -36,7 +44,7 @@ def work_dir(spark: SparkSession) -> str:
     explicit = setting(spark, "renewcast.work.dir")
     if explicit:
         return explicit.rstrip("/")
-    shared = setting(spark, "spark.checkpoint.dir")
+    shared = checkpoint_dir(spark)
     if not shared:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) or renewcast.work.dir for job outputs")
     return shared.rstrip("/") + "/renewcast"
