@@ -160,7 +160,10 @@ def late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> DataFrame:
-    return training.training_set(_tables(spark, source_dir), lo, hi, now)
+    """Build the training table for the cohort window, write it to the workspace and return it read back."""
+    path = area(spark, "training", fingerprint(source_dir, lo, hi, now))
+    sinks.write_table(training.training_set(_tables(spark, source_dir), lo, hi, now), path)
+    return sinks.read_table(spark, path)
 
 
 def training_set_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,16 +332,10 @@ def _run_dir(spark: SparkSession, source_dir: str) -> str:
     return area(spark, "runs", fingerprint(source_dir, LO, HI, NOW, SEED))
 
 
-def _write_training(spark: SparkSession, source_dir: str) -> str:
-    path = _run_dir(spark, source_dir) + "/training"
-    sinks.write_table(training_set(spark, source_dir), path)
-    return path
-
-
 def _fit(spark: SparkSession, source_dir: str) -> modeling.FittedRun:
-    """Write the training table, read it back, fit on its train split, save model and metrics."""
+    """Read the written training table, fit on its train split, save model and metrics."""
     run = _run_dir(spark, source_dir)
-    fitted = modeling.train_and_evaluate(sinks.read_table(spark, _write_training(spark, source_dir)), SEED)
+    fitted = modeling.train_and_evaluate(training_set(spark, source_dir), SEED)
     mdl.save_model(fitted.model, run + "/model")
     sinks.write_table(fitted.metrics, run + "/metrics")
     sinks.write_table(fitted.split, run + "/split")

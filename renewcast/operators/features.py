@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.functions.time import floor_days, off_by_more_than
+from renewcast.workspace import cut_lineage
 from renewcast.schemas import CANCELLED, DELIVERED, DELIVERED_TO_CONCIERGE, PAYMENT_DECLINED, UNRATED
 
 TERM_FIELDS = ("user_id", "start_date", "end_date", "cancelled_at", "fee", "subscription_type", "actual_Y")
@@ -97,9 +98,13 @@ def term_activity(
 def with_batch_means(df: DataFrame, keys: Sequence[str], means: dict[str, Column]) -> DataFrame:
     """Attach aggregate ``means`` of ``df`` per batch key.
 
-    With batch keys the means are a small per-batch table joined on the keys;
-    with none they are one scalar subquery, so no cross join is planned.
+    ``df`` is checkpointed first, so the means and the rows they are attached
+    to read the same materialised per-term table instead of recomputing the
+    order pipeline twice. With batch keys the means are a small per-batch
+    table joined on the keys; with none they are one scalar subquery, so no
+    cross join is planned.
     """
+    df = cut_lineage(df)
     if keys:
         table = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in means.items()])
         return df.join(table, list(keys), "left")

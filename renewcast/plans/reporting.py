@@ -12,6 +12,7 @@ from renewcast.functions.time import date_label, ts
 from renewcast.operators import model as mdl
 from renewcast.plans.modeling import log_metrics
 from renewcast.profiles import SCORING, ScoringProfile
+from renewcast.workspace import cut_lineage
 
 REPORT_COLUMNS = (
     "user_subscription_id", "remaining_days_sub", "date", "cancelled_at", "actual_Y",
@@ -49,8 +50,8 @@ def renewal_watchlist(scoring: DataFrame, as_of: str, now: str | None = None) ->
 
 
 def risk_report(model: PipelineModel, scoring: DataFrame, as_of: str, now: str | None = None) -> DataFrame:
-    """Score the whole batch, log its metrics, then list terms with 5 to 15 days left."""
-    scored = score_subscriptions(model, scoring)
+    """Score the whole batch once, log its metrics, then list terms with 5 to 15 days left."""
+    scored = cut_lineage(score_subscriptions(model, scoring))
     log_metrics(mdl.classification_metrics(scored), f"scoring batch {as_of}")
     return within_horizon(scored, as_of, now or as_of).select(*REPORT_COLUMNS)
 
