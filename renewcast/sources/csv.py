@@ -15,8 +15,14 @@ from pyspark.sql.types import DataType, IntegerType, LongType, TimestampNTZType
 
 from renewcast.schemas import SCHEMAS
 
+# An unquoted empty field is read as null; a quoted one ("") as an empty string. Spark only
+# tells them apart when its null marker is some other text, so the marker is set to a private-use
+# character sequence that the source text never holds.
+NULL_MARKER = "\ue000\ue001null"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
