@@ -106,8 +106,12 @@ def last_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return ords.last_order(_cohort_orders(_tables(spark, source_dir)))
 
 
+def _cohort_days(t: SourceTables, **children: DataFrame) -> DataFrame:
+    return training.cohort_days(t, training.cohort(t), ords.order_facts(**children))
+
+
 def _training_features(t: SourceTables, **children: DataFrame) -> DataFrame:
-    return feat.training_features(feat.term_activity(_cohort_orders(t, **children), weighted=True))
+    return feat.training_features(feat.term_activity(_cohort_days(t, **children)))
 
 
 def last_order_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,7 +131,7 @@ def net_saving(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return feat.daily_order_counts(_cohort_orders(t, order_details=t.order_details, order_issue=t.order_issue))
+    return feat.daily_order_counts(_cohort_days(t, order_details=t.order_details, order_issue=t.order_issue))
 
 
 TOTALS = (
@@ -199,10 +203,12 @@ def quick_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     return life.quick_cancellations(_tables(spark, source_dir).user_subscriptions)
 
 
-def _dated_orders(t: SourceTables, as_of: str = AS_OF, **children: DataFrame) -> DataFrame:
-    terms = scoring.scored_terms(t, as_of)
-    orders = ords.order_rows(t.meal_orders) if not children else ords.orders_with_facts(t.meal_orders, ords.order_facts(**children))
-    return ords.orders_to_date(terms, orders, ts(as_of))
+def _dated_orders(t: SourceTables, as_of: str = AS_OF) -> DataFrame:
+    return ords.orders_to_date(scoring.scored_terms(t, as_of), ords.order_rows(t.meal_orders), ts(as_of))
+
+
+def _dated_activity(t: SourceTables, as_of: str = AS_OF, **children: DataFrame) -> DataFrame:
+    return scoring.scoring_activity(scoring.scored_terms(t, as_of), t, ts(as_of), facts=ords.order_facts(**children))
 
 
 def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,8 +219,7 @@ def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scoring_features(t: SourceTables, **children: DataFrame) -> DataFrame:
-    activity = feat.term_activity(_dated_orders(t, **children), weighted=False)
-    return feat.scoring_features(activity, ts(AS_OF))
+    return feat.scoring_features(_dated_activity(t, **children), ts(AS_OF))
 
 
 def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,24 +233,24 @@ def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame
 
 def net_saving_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    df = feat.finish_features(feat.term_activity(_dated_orders(t, order_details=t.order_details), weighted=False))
+    df = feat.finish_features(_dated_activity(t, order_details=t.order_details))
     return df.where(F.col("saving_orders") > 0).select("user_subscription_id", "saving")
 
 
 def subscription_totals_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return _totals(feat.term_activity(_dated_orders(t, order_issue=t.order_issue), weighted=False))
+    return _totals(_dated_activity(t, order_issue=t.order_issue))
 
 
 def average_rating_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    df = feat.finish_features(feat.term_activity(_dated_orders(t, meal_ratings=t.meal_ratings), weighted=False))
+    df = feat.finish_features(_dated_activity(t, meal_ratings=t.meal_ratings))
     return df.select("user_subscription_id", "avg_rating")
 
 
 def late_rate_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    df = feat.finish_features(feat.term_activity(_dated_orders(t, order_histories=t.order_histories), weighted=False))
+    df = feat.finish_features(_dated_activity(t, order_histories=t.order_histories))
     return df.select("user_subscription_id", "otif_late")
 
 

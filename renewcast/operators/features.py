@@ -1,8 +1,9 @@
 """Behavioural features of a term, in the training and the scoring profile.
 
-All per-term features come out of one aggregation (:func:`term_activity`)
-over the term's orders joined to their per-order facts, grouped by the term
-id (plus batch keys). The features differ between the profiles only in how
+All per-term features come out of two aggregations: orders joined to their
+per-order facts are first reduced per term and delivery time
+(:func:`order_day_activity`, before the join with the terms), then per term
+(:func:`term_activity`, grouped by the term id plus any batch keys). The features differ between the profiles only in how
 an order is weighted:
 
 * training counts an order once per distinct detail row (at least once), and
@@ -40,16 +41,13 @@ def on_time(expected: Column, created: Column, minutes: int) -> Column:
     return F.coalesce(~off_by_more_than(expected, created, minutes), F.lit(False))
 
 
-def term_activity(
-    term_orders: DataFrame,
-    keys: Sequence[str] = (),
-    weighted: bool = True,
-    late_minutes: int = 15,
-) -> DataFrame:
-    """Aggregate a term's orders (joined to :func:`order_facts`) into feature ingredients.
+def order_day_activity(orders: DataFrame, weighted: bool = True, late_minutes: int = 15) -> DataFrame:
+    """Reduce orders (joined to :func:`order_facts`) to one row per term and exact ``schedule_on``.
 
+    This runs before orders meet their terms: the reduction is a partial
+    aggregate, so a term with a very large share of the orders is combined
+    map-side down to its number of delivery times before any join.
     ``weighted`` selects the training weighting described in the module doc.
-    One row per term with at least one order.
     """
     status = F.col("status")
     if weighted:
@@ -60,31 +58,20 @@ def term_activity(
         w = F.lit(1).cast("bigint")
         late_w = w
         saving_ok = (status == DELIVERED) & (F.coalesce(F.col("detail_rows"), F.lit(0)) > 0)
-    issue = F.col("first_issue").isNotNull()
-    cancelled = status == CANCELLED
-    declined = status.isin(*PAYMENT_DECLINED)
     late = is_late(F.col("history_status"), F.col("expected_time"), F.col("created_at"), late_minutes)
 
     def wsum(cond: Column, weight: Column = w) -> Column:
         return F.sum(F.when(cond, weight).otherwise(F.lit(0)))
 
-    def days_with(cond: Column) -> Column:
-        return F.size(F.collect_set(F.when(cond, F.col("schedule_on")))).cast("bigint")
-
     last = F.struct(
         "schedule_on", "order_id", "history_status", "expected_time", "created_at", "first_issue",
         "issue_rows", "max_raw_rating", "valid_rating_sum", "valid_rating_count", "raw_ratings", "issue_flags",
     )
-    carried = [F.any_value(c).alias(c) for c in TERM_FIELDS if c in term_orders.columns]
-    return term_orders.groupBy(*keys, "user_subscription_id").agg(
-        *carried,
+    return orders.groupBy("user_subscription_id", "schedule_on").agg(
         wsum(status.isin(DELIVERED, DELIVERED_TO_CONCIERGE)).alias("delivered_orders"),
-        wsum(cancelled).alias("total_cancel"),
-        wsum(declined).alias("payment_declined_orders"),
-        wsum(issue).alias("total_order_issues"),
-        days_with(cancelled).alias("order_cancel"),
-        days_with(declined).alias("payment_fail"),
-        days_with(issue).alias("issue_count"),
+        wsum(status == CANCELLED).alias("total_cancel"),
+        wsum(status.isin(*PAYMENT_DECLINED)).alias("payment_declined_orders"),
+        wsum(F.col("first_issue").isNotNull()).alias("total_order_issues"),
         F.count_if(saving_ok).alias("saving_orders"),
         F.sum(F.when(saving_ok, F.col("saving_sum"))).alias("saving_total"),
         F.sum(w * F.coalesce(F.col("valid_rating_sum"), F.lit(0.0))).alias("rating_num"),
@@ -95,6 +82,26 @@ def term_activity(
     )
 
 
+def term_activity(term_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Aggregate a term's delivery-time rows (:func:`order_day_activity` joined to terms) per term.
+
+    Day flags become numbers of distinct delivery times: each input row is one
+    ``schedule_on`` of the term. One row per term with at least one order.
+    """
+    carried = [F.any_value(c).alias(c) for c in TERM_FIELDS if c in term_days.columns]
+    sums = ("delivered_orders", "total_cancel", "payment_declined_orders", "total_order_issues",
+            "saving_orders", "rating_num", "rating_den", "late_rows", "all_rows")
+    return term_days.groupBy(*keys, "user_subscription_id").agg(
+        *carried,
+        *[F.sum(c).alias(c) for c in sums],
+        F.count_if(F.col("total_cancel") > 0).alias("order_cancel"),
+        F.count_if(F.col("payment_declined_orders") > 0).alias("payment_fail"),
+        F.count_if(F.col("total_order_issues") > 0).alias("issue_count"),
+        F.sum("saving_total").alias("saving_total"),
+        F.max("last").alias("last"),
+    )
+
+
 def with_batch_means(df: DataFrame, keys: Sequence[str], means: dict[str, Column]) -> DataFrame:
     """Attach aggregate ``means`` of ``df`` per batch key.
 
@@ -167,25 +174,13 @@ def training_features(activity: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def daily_order_counts(term_orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Training daily counts: per term and exact ``schedule_on``, weighted by distinct detail rows."""
-    w = F.greatest(F.coalesce(F.col("detail_rows"), F.lit(0)), F.lit(1)).cast("bigint")
-    status = F.col("status")
-
-    def wsum(cond: Column) -> Column:
-        return F.sum(F.when(cond, w).otherwise(F.lit(0)))
-
-    counts = term_orders.groupBy(*keys, "user_subscription_id", "schedule_on").agg(
-        wsum(status == CANCELLED).alias("total_cancel"),
-        wsum(status.isin(*PAYMENT_DECLINED)).alias("payment_declined_orders"),
-        wsum(F.col("first_issue").isNotNull()).alias("total_order_issues"),
-    )
-    return counts.withColumns(
-        {
-            "order_cancel": F.col("total_cancel") > 0,
-            "payment_fail": F.col("payment_declined_orders") > 0,
-            "issue_count": F.col("total_order_issues") > 0,
-        }
+def daily_order_counts(term_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Training daily counts per term and exact ``schedule_on``, from weighted delivery-time rows."""
+    return term_days.select(
+        *keys, "user_subscription_id", "schedule_on", "total_cancel", "payment_declined_orders", "total_order_issues",
+        (F.col("total_cancel") > 0).alias("order_cancel"),
+        (F.col("payment_declined_orders") > 0).alias("payment_fail"),
+        (F.col("total_order_issues") > 0).alias("issue_count"),
     )
 
 

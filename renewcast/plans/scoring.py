@@ -66,8 +66,10 @@ def scoring_activity(
     profile: ScoringProfile = SCORING, facts: DataFrame | None = None,
 ) -> DataFrame:
     facts = all_order_facts(tables) if facts is None else facts
-    term_orders = ords.orders_to_date(terms, ords.orders_with_facts(tables.meal_orders, facts), as_of)
-    return feat.term_activity(term_orders, keys, weighted=False, late_minutes=profile.late_minutes)
+    days = feat.order_day_activity(
+        ords.orders_with_facts(tables.meal_orders, facts), weighted=False, late_minutes=profile.late_minutes
+    )
+    return feat.term_activity(ords.orders_to_date(terms, days, as_of), keys)
 
 
 def round_scoring(features: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -52,13 +52,25 @@ def cohort_orders(tables: SourceTables, cohort_terms: DataFrame, facts: DataFram
     return ords.orders_in_term(cohort_terms, orders)
 
 
+def cohort_days(
+    tables: SourceTables, cohort_terms: DataFrame, facts: DataFrame, profile: TrainingProfile = TRAINING
+) -> DataFrame:
+    """Weighted per-(term, delivery time) order sums of the cohort's in-term orders.
+
+    Orders are reduced per term and delivery time before they meet the cohort.
+    """
+    days = feat.order_day_activity(
+        ords.orders_with_facts(tables.meal_orders, facts), weighted=True, late_minutes=profile.late_minutes
+    )
+    return ords.orders_in_term(cohort_terms, days)
+
+
 def training_activity(
     tables: SourceTables, lo: str = DEFAULT_LO, hi: str = DEFAULT_HI, now: str = DEFAULT_NOW,
     profile: TrainingProfile = TRAINING,
 ) -> DataFrame:
     terms = cohort(tables, lo, hi, now, profile)
-    term_orders = cohort_orders(tables, terms, all_order_facts(tables))
-    return feat.term_activity(term_orders, weighted=True, late_minutes=profile.late_minutes)
+    return feat.term_activity(cohort_days(tables, terms, all_order_facts(tables), profile))
 
 
 def assemble(features: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -102,6 +114,5 @@ def training_set_rolling(
     keys = ("cohort_month",)
     labels = life.subscription_labels(tables.user_subscriptions, tables.subscriptions, _lit(now), profile)
     terms = monthly_cohorts(labels, first_month, last_month, profile)
-    term_orders = cohort_orders(tables, terms, all_order_facts(tables))
-    activity = feat.term_activity(term_orders, keys, weighted=True, late_minutes=profile.late_minutes)
+    activity = feat.term_activity(cohort_days(tables, terms, all_order_facts(tables), profile), keys)
     return assemble(feat.training_features(activity, keys), keys)
