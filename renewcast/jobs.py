@@ -8,6 +8,7 @@ into the session's workspace (see :mod:`renewcast.workspace`).
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from renewcast.plans import archive, daily_run, modeling, reporting, scoring, tr
 from renewcast.sources import landing, sinks
 from renewcast.sources.tables import SourceTables
 from renewcast.streaming import daily_counts, order_status
-from renewcast.workspace import area, fingerprint
+from renewcast.workspace import area, cut_lineage, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -164,8 +165,12 @@ def late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> DataFrame:
-    """Build the training table for the cohort window, write it to the workspace and return it read back."""
-    path = area(spark, "training", fingerprint(source_dir, lo, hi, now))
+    """Build the training table for the cohort window, write it to the workspace and return it read back.
+
+    Each call writes a folder of its own, so a table that an earlier, still
+    lazy result reads is never replaced underneath it.
+    """
+    path = area(spark, "training", fingerprint(source_dir, lo, hi, now), uuid.uuid4().hex)
     sinks.write_table(training.training_set(_tables(spark, source_dir), lo, hi, now), path)
     return sinks.read_table(spark, path)
 
@@ -176,7 +181,7 @@ def training_set_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_set_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
     df = training.training_set_rolling(_tables(spark, source_dir))
-    path = area(spark, "training_rolling", fingerprint(source_dir))
+    path = area(spark, "training_rolling", fingerprint(source_dir), uuid.uuid4().hex)
     sinks.write_table(df, path, partition_by=("cohort_month",))
     out = sinks.read_table(spark, path)
     return out.select("cohort_month", *training.TRAINING_COLUMNS)
@@ -439,7 +444,7 @@ def export_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the seven tables as CSV (replacing any earlier landing) and report what was landed."""
     folder = area(spark, "landing", fingerprint(source_dir))
     landing.export_tables(_tables(spark, source_dir), folder)
-    return landing.landing_summary(spark, folder)
+    return cut_lineage(landing.landing_summary(spark, folder))
 
 
 RUNS = (("scheduled__2021-06-14T15:00:00", "2021-06-14"), ("scheduled__2021-06-15T15:00:00", "2021-06-15"))
@@ -452,16 +457,14 @@ def run_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     for run_id, day in (*RUNS, RUNS[0]):
         rows = reporting.renewal_watchlist(scoring.scoring_set(t, day, day), day, day)
         archive.archive_run(rows, path, "UAE", run_id)
-    return archive.read_archive(spark, path).select(
-        *reporting.WATCHLIST_COLUMNS, "region", "run_id"
-    )
+    return cut_lineage(archive.read_archive(spark, path).select(*reporting.WATCHLIST_COLUMNS, "region", "run_id"))
 
 
 def daily_retention_run(
     spark: SparkSession, source_dir: str, run_id: str = "scheduled__2022-01-01T15:00:00", run_date: str = NOW
 ) -> DataFrame:
     archive_dir = area(spark, "archive", fingerprint(source_dir))
-    return daily_run.daily_retention_run(spark, _tables(spark, source_dir), archive_dir, run_id, run_date)
+    return cut_lineage(daily_run.daily_retention_run(spark, _tables(spark, source_dir), archive_dir, run_id, run_date))
 
 
 # Streams -------------------------------------------------------------------------------------

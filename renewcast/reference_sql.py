@@ -236,7 +236,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 # Scoring profile --------------------------------------------------------------------------------
 
-_SCORE_TERMS = f"""
+_SCORE_TERMS_TEMPLATE = f"""
 paid AS (
   SELECT id AS user_subscription_id, user_id, subscription_id, start_date, end_date, cancelled_at
   FROM user_subscriptions WHERE is_trial = 0
@@ -269,7 +269,7 @@ scored AS (
   WHERE actual_Y IS NOT NULL AND NOT coalesce({_days('start_date', 'end_date')} > 31, false)
 )"""
 
-_SCORE_ORDERS = f"""
+_SCORE_ORDERS_TEMPLATE = f"""
 otd AS (
   SELECT o.id AS order_id, o.user_subscription_id, o.schedule_on, o.status, c.user_id, c.start_date, c.end_date,
          c.cancelled_at, c.fee, c.subscription_type, c.actual_Y
@@ -344,7 +344,26 @@ scoring AS (
     JOIN s_late lt USING (user_subscription_id)
 )"""
 
-_SCORE = "WITH " + _SCORE_TERMS.strip() + "," + _SCORE_ORDERS
+
+
+def _score_terms(as_of: str = AS_OF) -> str:
+    return _SCORE_TERMS_TEMPLATE.replace(AS_OF, as_of)
+
+
+def _score(as_of: str = AS_OF) -> str:
+    return "WITH " + _score_terms(as_of).strip() + "," + _SCORE_ORDERS_TEMPLATE.replace(AS_OF, as_of)
+
+
+def _watchlist(as_of: str, label: str) -> str:
+    return f"""
+  SELECT DISTINCT user_subscription_id, remaining_days_sub, '{label}' AS date, cancelled_at,
+    CASE WHEN actual_Y = 'renew' AND {as_of} < {as_of} + remaining_days_sub * INTERVAL 1 DAY THEN 'InProgress'
+         ELSE actual_Y END AS actual_Y
+  FROM scoring WHERE remaining_days_sub BETWEEN 5 AND 15"""
+
+
+_SCORE_TERMS = _score_terms()
+_SCORE = _score()
 
 ACTIVE_SUBSCRIPTIONS = "WITH " + _SCORE_TERMS.strip() + "\nSELECT * FROM active"
 SCORING_LABELS = "WITH " + _SCORE_TERMS.strip() + "\nSELECT * FROM scored"
@@ -361,11 +380,21 @@ SUBSCRIPTION_TOTALS_AS_OF = _SCORE + "\nSELECT * FROM s_totals"
 AVERAGE_RATING_AS_OF = _SCORE + "\nSELECT * FROM s_avg_rating"
 LATE_RATE_AS_OF = _SCORE + "\nSELECT * FROM s_late"
 SCORING_SET = _SCORE + "\nSELECT * FROM scoring"
-RENEWAL_WATCHLIST = _SCORE + f"""
-SELECT DISTINCT user_subscription_id, remaining_days_sub, '2021-6-15' AS date, cancelled_at,
-  CASE WHEN actual_Y = 'renew' AND {AS_OF} < {AS_OF} + remaining_days_sub * INTERVAL 1 DAY THEN 'InProgress'
-       ELSE actual_Y END AS actual_Y
-FROM scoring WHERE remaining_days_sub BETWEEN 5 AND 15"""
+RENEWAL_WATCHLIST = _SCORE + _watchlist(AS_OF, "2021-6-15")
+
+
+def _snapshot(as_of: str, label: str, run_id: str) -> str:
+    return f"""(
+{_score(as_of)}
+SELECT *, 'UAE' AS region, '{run_id}' AS run_id FROM ({_watchlist(as_of, label)}))"""
+
+
+RUN_SNAPSHOT = (
+    "SELECT * FROM "
+    + _snapshot("TIMESTAMP '2021-06-14 00:00:00'", "2021-6-14", "scheduled__2021-06-14T15.00.00")
+    + " UNION ALL SELECT * FROM "
+    + _snapshot(AS_OF, "2021-6-15", "scheduled__2021-06-15T15.00.00")
+)
 CLASSIFICATION_METRICS = _SCORE + """,
 pred AS (SELECT actual_Y, CASE WHEN total_cancel > 0 OR last_failed_order THEN 'cancel' ELSE 'renew' END AS p FROM scoring),
 labels_ AS (SELECT * FROM (VALUES ('cancel'), ('renew')) v(positive_label)),
