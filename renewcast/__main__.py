@@ -19,6 +19,7 @@ from renewcast import jobs
 from renewcast.plans.daily_run import daily_retention_run
 from renewcast.sources.sinks import write_table
 from renewcast.sources.tables import SourceTables
+from renewcast.tuning import apply_defaults
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
 
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"renewcast-{args.command}").getOrCreate()
+    apply_defaults(spark)
     if args.command == "daily":
         report = daily_retention_run(
             spark, SourceTables.load(spark, args.source), args.archive, args.run_id, args.date, args.region,

@@ -22,6 +22,7 @@ from renewcast.operators import model as mdl
 from renewcast.operators import orders as ords
 from renewcast.operators import quality
 from renewcast.operators import sampling as smp
+from renewcast.schemas import MODEL_INPUTS
 from renewcast.plans import archive, daily_run, modeling, reporting, scoring, training, wide
 from renewcast.sources import landing, sinks
 from renewcast.sources.tables import SourceTables
@@ -297,6 +298,15 @@ def churn_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.churn_by_start_month(subscription_labels(spark, source_dir))
 
 
+def churn_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.churn_by_type(subscription_labels(spark, source_dir))
+
+
+def scoring_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily means of the model inputs over the June 2021 scoring backfill, to watch drift between fits."""
+    return an.input_drift(scoring_set_backfill(spark, source_dir), MODEL_INPUTS)
+
+
 def user_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.user_tenure(_tables(spark, source_dir).user_subscriptions)
 
@@ -412,6 +422,12 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("user_subscription_id", "predicted_before", "predicted_after", "cancel_prob_before", "cancel_prob_after")
 
 
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Importance of each model input in the saved model, largest first."""
+    rows = mdl.feature_importance(_saved_model(spark, source_dir))
+    return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.col("importance").desc())
+
+
 def score_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _saved_model(spark, source_dir)
     scored = reporting.score_subscriptions(model, scoring_set(spark, source_dir))

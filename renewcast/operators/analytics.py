@@ -204,3 +204,25 @@ def status_mix_by_month(meal_orders: DataFrame) -> DataFrame:
     counts = per_term.groupBy("month", "status").agg(F.sum("n").alias("orders"), F.count("user_subscription_id").alias("terms"))
     totals = counts.groupBy("month").agg(F.sum("orders").alias("_month_total"))
     return _month_share(counts, "orders", totals, "share").select("month", "status", "orders", "terms", "share")
+
+
+def churn_by_type(labels: DataFrame) -> DataFrame:
+    """Cancel rate of fresh starts versus renewals, per plan and month of start."""
+    terms = F.count("*")
+    cancelled = F.count_if(F.col("actual_Y") == "cancel")
+    return (
+        labels.where(F.col("start_date").isNotNull())
+        .groupBy("subscription_id", "subscription_type", month_start("start_date").alias("start_month"))
+        .agg(terms.alias("terms"), cancelled.alias("cancelled"), (cancelled / terms).alias("cancel_rate"))
+    )
+
+
+def input_drift(backfill: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
+    """Per scoring date: rows, cancels so far, and the mean of each model input (flags as shares)."""
+    means = [F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in inputs if c != "subscription_type"]
+    return backfill.groupBy("as_of").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("actual_Y") == "cancel").alias("cancelled"),
+        F.avg((F.col("subscription_type") == "new").cast("double")).alias("share_new"),
+        *means,
+    )

@@ -73,6 +73,13 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> Da
     )
 
 
+def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
+    """The fitted trees' importance of each of the 11 inputs (they sum to 1)."""
+    trees = next(s for s in model.stages if hasattr(s, "featureImportances"))
+    weights = trees.featureImportances.toArray()
+    return [(name, float(weights[i])) for i, name in enumerate(MODEL_INPUTS)]
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

@@ -422,6 +422,11 @@ SELECT subscription_id, CAST(date_trunc('month', start_date) AS DATE) AS start_m
   count(*) FILTER (WHERE actual_Y = 'cancel') AS cancelled, count(*) FILTER (WHERE actual_Y = 'renew') AS renewed,
   (count(*) FILTER (WHERE actual_Y = 'cancel')) / count(*) AS cancel_rate
 FROM sublabels WHERE start_date IS NOT NULL GROUP BY 1, 2"""
+CHURN_BY_TYPE = "WITH " + _TRAIN_TERMS.strip() + """
+SELECT subscription_id, subscription_type, CAST(date_trunc('month', start_date) AS DATE) AS start_month,
+  count(*) AS terms, count(*) FILTER (WHERE actual_Y = 'cancel') AS cancelled,
+  (count(*) FILTER (WHERE actual_Y = 'cancel')) / count(*) AS cancel_rate
+FROM sublabels WHERE start_date IS NOT NULL GROUP BY 1, 2, 3"""
 USER_TENURE = "WITH " + _SCORE_TERMS.strip() + """
 SELECT user_id, count(*) AS terms, min(start_date) AS first_start, max(end_date) AS last_end,
   count(cancelled_at) AS cancelled_terms, count(DISTINCT subscription_id) AS plans,
