@@ -7,9 +7,9 @@ per-order facts are first reduced per term and delivery time
 an order is weighted:
 
 * training counts an order once per distinct detail row (at least once), and
-  its punctuality once per detail row and rating row, as the source job's
-  accumulating joins do; a delivered order without details still makes the
-  term's saving present;
+  its punctuality once per detail row and rating row, because the training
+  table is defined on orders joined to their detail and rating rows; a
+  delivered order without details still makes the term's saving present;
 * scoring counts every order once, and only delivered orders with detail
   rows contribute to the saving.
 

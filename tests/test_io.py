@@ -42,6 +42,7 @@ def _write_text(spark, path, header, lines):
 
 
 def test_csv_binds_by_header_and_accepts_trailing_zero(spark, scratch):
+    # A made-up landed row: columns out of order, an extra column, integers written as 7.0.
     header = "user_id,extra,id,is_trial,promo_id,subscription_id,start_date,end_date,cancelled_at,created_at,updated_at"
     lines = ["7.0,x,1,0.0,,2.0,2021-01-01 00:00:00,2021-01-31 00:00:00.5,,2021-01-01 00:00:00,2021-01-01 00:00:00"]
     _write_text(spark, scratch + "/us", header, lines)
@@ -53,6 +54,7 @@ def test_csv_binds_by_header_and_accepts_trailing_zero(spark, scratch):
 
 @pytest.mark.parametrize("bad", ["2.5,2021-01-01 00:00:00", "2.0,2021-13-01 00:00:00"])
 def test_csv_rejects_malformed_values(spark, scratch, bad):
+    # Deliberately corrupted, made-up fields: a fractional id and a 13th month.
     _write_text(spark, scratch + "/bad", "id,start_date", [bad])
     with pytest.raises(Exception):
         csv_source.read_landed_csv(spark, scratch + "/bad", "user_subscriptions", ("id", "start_date")).collect()
