@@ -40,16 +40,16 @@ def input_quality_report(tables: SourceTables) -> DataFrame:
     us, orders = tables.user_subscriptions, tables.meal_orders
     parts: list[DataFrame] = [_checks("subscriptions", tables.subscriptions, {})]
 
-    o = _with_reference(orders, "user_subscription_id", us, "id", "_known")
+    # Term ids are unique, so this left join keeps one row per order.
     terms = us.select(F.col("id").alias("_tid"), F.col("start_date").alias("_ts"), F.col("end_date").alias("_te"))
-    o = o.join(terms, o["user_subscription_id"] == terms["_tid"], "left")
+    o = orders.join(terms, orders["user_subscription_id"] == terms["_tid"], "left")
     parts.append(
         _checks(
             "meal_orders",
             o,
             {
                 "null_subscription": F.col("user_subscription_id").isNull(),
-                "orphan_subscription": F.col("user_subscription_id").isNotNull() & F.col("_known").isNull(),
+                "orphan_subscription": F.col("user_subscription_id").isNotNull() & F.col("_tid").isNull(),
                 "outside_term": (F.col("schedule_on") < F.col("_ts")) | (F.col("schedule_on") > F.col("_te")),
             },
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, TimestampNTZType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
 from renewcast.schemas import SCHEMAS
 
@@ -34,22 +34,27 @@ READ_OPTIONS = {
 }
 
 
+def _fail(text: Column, dtype: DataType, what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(what + ": "), text)).cast(dtype)
+
+
 def _whole_number(text: Column, dtype: DataType, name: str) -> Column:
-    value = text.cast("decimal(38,18)")
+    value = text.try_cast("decimal(38,18)")
     return (
         F.when(text.isNull(), F.lit(None).cast(dtype))
-        .when(value == F.floor(value), value.cast(dtype))
-        .otherwise(F.raise_error(F.concat(F.lit(f"not a whole number in {name}: "), text)).cast(dtype))
+        .when(value.isNotNull() & (value == F.floor(value)), value.try_cast(dtype))
+        .otherwise(_fail(text, dtype, f"not a whole number in {name}"))
     )
 
 
 def typed_column(text: Column, dtype: DataType, name: str) -> Column:
-    """Cast one text column to its declared type; malformed values raise."""
+    """Cast one text column to its declared type; malformed values raise whatever the ANSI setting."""
     if isinstance(dtype, (LongType, IntegerType)):
         return _whole_number(text, dtype, name)
-    if isinstance(dtype, TimestampNTZType):
-        return F.when(text.isNull(), F.lit(None).cast(dtype)).otherwise(text.cast(dtype))
-    return text.cast(dtype)
+    if isinstance(dtype, StringType):
+        return text
+    parsed = text.try_cast(dtype)
+    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(_fail(text, dtype, f"not a valid {dtype.simpleString()} in {name}"))
 
 
 def read_landed_csv(spark: SparkSession, path: str, table: str, columns: tuple[str, ...] | None = None) -> DataFrame:
