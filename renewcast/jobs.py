@@ -24,7 +24,7 @@ from renewcast.operators import quality
 from renewcast.operators import sampling as smp
 from renewcast.schemas import MODEL_INPUTS
 from renewcast.plans import archive, daily_run, modeling, reporting, scoring, training, wide
-from renewcast.sources import landing, sinks
+from renewcast.sources import landing, sinks, versions
 from renewcast.sources.tables import SourceTables
 from renewcast.streaming import daily_counts, order_status
 from renewcast.workspace import area, cut_lineage, fingerprint
@@ -50,44 +50,44 @@ def eligible_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subscription_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Paid, promotion-free terms of plans 2 and 6 with the plan fee: the terms the training profile models."""
+    """Each eligible term typed 'new' (first term, or the next starts over two average months later) or 'renew'."""
     t = _tables(spark, source_dir)
     terms = life.with_subscription_type(life.eligible_subscriptions(t.user_subscriptions, t.subscriptions))
     return terms.select("user_subscription_id", "user_id", "start_date", "next_start", "subscription_type")
 
 
 def lapsed_subscriptions(spark: SparkSession, source_dir: str, now: str = NOW) -> DataFrame:
-    """Each eligible term typed 'new' (first term, or the next starts over two average months later) or 'renew'."""
+    """Users' last uncancelled terms that ended more than 10 days before the run date; training leaves them out."""
     t = _tables(spark, source_dir)
     terms = life.with_lapse(life.eligible_subscriptions(t.user_subscriptions, t.subscriptions), ts(now), 10)
     return terms.where("lapsed").select("user_subscription_id", "user_id", "end_date", "days_since_end")
 
 
 def next_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users' last uncancelled terms that ended more than 10 days before the run date; training leaves them out."""
+    """When each eligible term's following term (by end date) was cancelled, and how many days after this term's end."""
     t = _tables(spark, source_dir)
     terms = life.with_next_cancellation(life.eligible_subscriptions(t.user_subscriptions, t.subscriptions))
     return terms.select("user_subscription_id", "end_date", "next_cancelled_at", "days_to_next_cancel")
 
 
 def subscription_labels(spark: SparkSession, source_dir: str, now: str = NOW) -> DataFrame:
-    """When each eligible term's following term (by end date) was cancelled, and how many days after this term's end."""
+    """Eligible terms labelled 'cancel' or 'renew' by the training rules, lapsed terms removed."""
     t = _tables(spark, source_dir)
     return life.subscription_labels(t.user_subscriptions, t.subscriptions, ts(now))
 
 
 def training_cohort(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> DataFrame:
-    """Eligible terms labelled 'cancel' or 'renew' by the training rules, lapsed terms removed."""
+    """Labelled terms that started in the cohort window, paused terms over 31 days left out."""
     return training.cohort(_tables(spark, source_dir), lo, hi, now)
 
 
 def label_distribution(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> DataFrame:
-    """Labelled terms that started in the cohort window, paused terms over 31 days left out."""
+    """Terms per label in the cohort window, largest first, as the training run logs it."""
     return life.label_distribution(subscription_labels(spark, source_dir, now), ts(lo), ts(hi))
 
 
 def renewals_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Terms per label in the cohort window, largest first, as the training run logs it."""
+    """Renewed and cancelled cohort terms per modelled plan, with the cancel rate."""
     return life.renewals_by_plan(training_cohort(spark, source_dir))
 
 
@@ -95,7 +95,6 @@ def renewals_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohort_orders(t: SourceTables, **children: DataFrame) -> DataFrame:
-    """Renewed and cancelled cohort terms per modelled plan, with the cancel rate."""
     terms = training.cohort(t)
     facts = ords.order_facts(**children) if children else None
     return training.cohort_orders(t, terms, facts)
@@ -111,17 +110,16 @@ def orders_in_term(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_history_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cohort's orders scheduled within their term, both ends included, with the term's fields."""
+    """Each order's outcome: its status event with the highest status code."""
     return ords.top_history_status(_tables(spark, source_dir).order_histories)
 
 
 def last_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each order's outcome: its status event with the highest status code."""
+    """The latest in-term order of each cohort term, ties to the highest order id."""
     return ords.last_order(_cohort_orders(_tables(spark, source_dir)))
 
 
 def _cohort_days(t: SourceTables, **children: DataFrame) -> DataFrame:
-    """The latest in-term order of each cohort term, ties to the highest order id."""
     return training.cohort_days(t, training.cohort(t), ords.order_facts(**children))
 
 
@@ -140,14 +138,14 @@ def last_order_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def net_saving(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failure, punctuality, issue and rating of each cohort term's last order, and days from it to the term's end."""
+    """Savings on each cohort term's delivered orders minus the plan fee."""
     t = _tables(spark, source_dir)
     df = _training_features(t, order_details=t.order_details)
     return df.where(F.col("saving_orders") > 0).select("user_subscription_id", "saving")
 
 
 def daily_order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Savings on each cohort term's delivered orders minus the plan fee."""
+    """Per cohort term and delivery time: cancelled, payment-declined and complained-about orders, weighted by detail rows."""
     t = _tables(spark, source_dir)
     return feat.daily_order_counts(_cohort_days(t, order_details=t.order_details, order_issue=t.order_issue))
 
@@ -159,7 +157,6 @@ TOTALS = (
 
 
 def _totals(df: DataFrame) -> DataFrame:
-    """Per cohort term and delivery time: cancelled, payment-declined and complained-about orders, weighted by detail rows."""
     return df.select(*[F.col(c).cast("bigint").alias(c) for c in TOTALS])
 
 
@@ -170,14 +167,14 @@ def subscription_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def average_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per cohort term: order counts, and days with a cancelled order, a declined payment or an issue."""
+    """Mean meal rating of each cohort term, unrated terms given the mean of the term means."""
     t = _tables(spark, source_dir)
     df = _training_features(t, order_details=t.order_details, meal_ratings=t.meal_ratings)
     return df.select("user_subscription_id", "avg_rating")
 
 
 def late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean meal rating of each cohort term, unrated terms given the mean of the term means."""
+    """Share of each cohort term's order rows delivered more than 15 minutes off the promised time."""
     t = _tables(spark, source_dir)
     df = _training_features(
         t, order_details=t.order_details, meal_ratings=t.meal_ratings, order_histories=t.order_histories
@@ -197,12 +194,12 @@ def training_set(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = H
 
 
 def training_set_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of each cohort term's order rows delivered more than 15 minutes off the promised time."""
+    """The training table in its wide form: one row per in-term order with the term's features repeated."""
     return wide.training_set_by_order(_tables(spark, source_dir))
 
 
 def training_set_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The training table in its wide form: one row per in-term order with the term's features repeated."""
+    """Training tables of the monthly start cohorts January to October 2021 in one job, written partitioned by month."""
     df = training.training_set_rolling(_tables(spark, source_dir))
     path = area(spark, "training_rolling", fingerprint(source_dir), uuid.uuid4().hex)
     sinks.write_table(df, path, partition_by=("cohort_month",))
@@ -211,7 +208,7 @@ def training_set_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_profile_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Training tables of the monthly start cohorts January to October 2021 in one job, written partitioned by month."""
+    """Mean training features of cancelled versus renewed terms."""
     return an.feature_profile_by_label(training_set(spark, source_dir))
 
 
@@ -219,24 +216,23 @@ def feature_profile_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def active_subscriptions(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Mean training features of cancelled versus renewed terms."""
+    """Paid plan-2 terms running on or after the scoring date, typed over all of the user's paid terms."""
     t = _tables(spark, source_dir)
     active = life.active_subscriptions(life.typed_paid_terms(t.user_subscriptions), t.subscriptions, ts(as_of))
     return active.drop("subscription_id")
 
 
 def scoring_labels(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: str | None = None) -> DataFrame:
-    """Paid plan-2 terms running on or after the scoring date, typed over all of the user's paid terms."""
+    """Active plan-2 terms labelled by the scoring rules (quick cancels out, 5-day grace, lapsed and paused terms dropped)."""
     return scoring.scored_terms(_tables(spark, source_dir), as_of, now)
 
 
 def quick_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Active plan-2 terms labelled by the scoring rules (quick cancels out, 5-day grace, lapsed and paused terms dropped)."""
+    """Paid terms cancelled less than 96 hours from their start, either way, with the gap in hours."""
     return life.quick_cancellations(_tables(spark, source_dir).user_subscriptions)
 
 
 def _dated_orders(t: SourceTables, as_of: str = AS_OF) -> DataFrame:
-    """Paid terms cancelled less than 96 hours from their start, either way, with the gap in hours."""
     return ords.orders_to_date(scoring.scored_terms(t, as_of), ords.order_rows(t.meal_orders), ts(as_of))
 
 
@@ -253,7 +249,6 @@ def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scoring_features(t: SourceTables, **children: DataFrame) -> DataFrame:
-    """Orders of each scored term from its start up to the scoring date."""
     return feat.scoring_features(_dated_activity(t, **children), ts(AS_OF))
 
 
@@ -268,41 +263,41 @@ def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def net_saving_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Last-order features of each scored term as of the scoring date, one row per distinct issue flag and rating."""
+    """Savings to date on each scored term's delivered orders that have detail rows, minus the plan fee."""
     t = _tables(spark, source_dir)
     df = feat.finish_features(_dated_activity(t, order_details=t.order_details))
     return df.where(F.col("saving_orders") > 0).select("user_subscription_id", "saving")
 
 
 def subscription_totals_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Savings to date on each scored term's delivered orders that have detail rows, minus the plan fee."""
+    """Per scored term: order counts to date and days with a cancel, a declined payment or an issue, each order once."""
     t = _tables(spark, source_dir)
     return _totals(_dated_activity(t, order_issue=t.order_issue))
 
 
 def average_rating_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per scored term: order counts to date and days with a cancel, a declined payment or an issue, each order once."""
+    """Mean meal rating of each scored term's orders to date, unrated terms given the batch mean."""
     t = _tables(spark, source_dir)
     df = feat.finish_features(_dated_activity(t, meal_ratings=t.meal_ratings))
     return df.select("user_subscription_id", "avg_rating")
 
 
 def late_rate_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean meal rating of each scored term's orders to date, unrated terms given the batch mean."""
+    """Share of each scored term's orders to date delivered more than 15 minutes off the promised time."""
     t = _tables(spark, source_dir)
     df = feat.finish_features(_dated_activity(t, order_histories=t.order_histories))
     return df.select("user_subscription_id", "otif_late")
 
 
 def scoring_set(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: str | None = None) -> DataFrame:
-    """Share of each scored term's orders to date delivered more than 15 minutes off the promised time."""
+    """Rounded features of the active plan-2 terms as of a date, with their outcome so far."""
     return scoring.scoring_set(_tables(spark, source_dir), as_of, now)
 
 
 def scoring_set_backfill(
     spark: SparkSession, source_dir: str, first: str = "2021-06-01", last: str = "2021-06-30"
 ) -> DataFrame:
-    """Rounded features of the active plan-2 terms as of a date, with their outcome so far."""
+    """Scoring sets for every day of a date range in one job, each day keyed by as_of."""
     return scoring.scoring_set_backfill(_tables(spark, source_dir), first, last)
 
 
@@ -312,12 +307,12 @@ def renewal_watchlist(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 
 
 def label_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scored terms with 5 to 15 days left and their outcome so far, once each: the report without model columns."""
+    """Terms per pair of (label when scored on 2021-06-15, final training label or 'absent')."""
     return an.label_backtest(scoring_labels(spark, source_dir), subscription_labels(spark, source_dir))
 
 
 def approx_no_order_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Terms per pair of (label when scored on 2021-06-15, final training label or 'absent')."""
+    """Approximate quartiles of days since the last order in the scoring batch, per label."""
     return an.approx_no_order_days_quantiles(scoring_set(spark, source_dir))
 
 
@@ -334,12 +329,12 @@ def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_by_start_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate quartiles of days since the last order in the scoring batch, per label."""
+    """Cancelled and renewed labelled terms per plan and month of start."""
     return an.churn_by_start_month(subscription_labels(spark, source_dir))
 
 
 def churn_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cancelled and renewed labelled terms per plan and month of start."""
+    """Cancel rate of fresh starts versus renewals per plan and start month."""
     return an.churn_by_type(subscription_labels(spark, source_dir))
 
 
@@ -349,49 +344,49 @@ def scoring_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cancel rate of fresh starts versus renewals per plan and start month."""
+    """Per user: paid terms, first start, last end, cancellations, distinct plans and fresh starts."""
     return an.user_tenure(_tables(spark, source_dir).user_subscriptions)
 
 
 def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user: paid terms, first start, last end, cancellations, distinct plans and fresh starts."""
+    """Share of each first-paid-month cohort still holding a paid term every 30 days, up to a year."""
     return an.retention_curve(_tables(spark, source_dir).user_subscriptions)
 
 
 def daily_otif(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of each first-paid-month cohort still holding a paid term every 30 days, up to a year."""
+    """Delivered orders per delivery date and the share more than 15 minutes off the promised time."""
     t = _tables(spark, source_dir)
     return an.daily_otif(t.meal_orders, ords.top_history_status(t.order_histories))
 
 
 def issue_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered orders per delivery date and the share more than 15 minutes off the promised time."""
+    """Orders per issue code and delivery month, and their share of the month's orders."""
     t = _tables(spark, source_dir)
     return an.issue_breakdown(t.meal_orders, t.order_issue)
 
 
 def meal_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders per issue code and delivery month, and their share of the month's orders."""
+    """Per meal: valid ratings, their mean, skipped ratings and distinct orders."""
     return an.meal_rating_summary(_tables(spark, source_dir).meal_ratings)
 
 
 def approx_cohort_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per meal: valid ratings, their mean, skipped ratings and distinct orders."""
+    """Exact paid terms and approximate distinct users per plan and start month."""
     return an.approx_cohort_users(_tables(spark, source_dir).user_subscriptions)
 
 
 def renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact paid terms and approximate distinct users per plan and start month."""
+    """Days from a paid term's end to the user's next start, per plan, with how many pairs count as fresh starts."""
     return an.renewal_gaps(_tables(spark, source_dir).user_subscriptions)
 
 
 def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days from a paid term's end to the user's next start, per plan, with how many pairs count as fresh starts."""
+    """Orders per status and delivery month, distinct terms, and the status's share of the month."""
     return an.status_mix_by_month(_tables(spark, source_dir).meal_orders)
 
 
 def input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders per status and delivery month, distinct terms, and the status's share of the month."""
+    """Per table and check: exact duplicates, orphan references and impossible dates that the jobs drop or repeat."""
     return quality.input_quality_report(_tables(spark, source_dir))
 
 
@@ -402,29 +397,31 @@ def _run_dir(spark: SparkSession, source_dir: str) -> str:
     return area(spark, "runs", fingerprint(source_dir, LO, HI, NOW, SEED))
 
 
-def _fit(spark: SparkSession, source_dir: str) -> modeling.FittedRun:
-    """Read the written training table, fit on its train split, save model and metrics."""
-    run = _run_dir(spark, source_dir)
+def _fit(spark: SparkSession, source_dir: str) -> str:
+    """Read the written training table, fit on its train split, save model, split and metrics.
+
+    Each fit is a new version of the run folder; returns the version's folder.
+    """
     fitted = modeling.train_and_evaluate(training_set(spark, source_dir), SEED)
-    mdl.save_model(fitted.model, run + "/model")
-    sinks.write_table(fitted.metrics, run + "/metrics")
-    sinks.write_table(fitted.split, run + "/split")
-    return fitted
+    version, folder = versions.new_folder(_run_dir(spark, source_dir))
+    mdl.save_model(fitted.model, folder + "/model")
+    sinks.write_table(fitted.metrics, folder + "/metrics")
+    sinks.write_table(fitted.split, folder + "/split")
+    versions.record(spark, _run_dir(spark, source_dir), [version])
+    return folder
+
+
+def _fitted_folder(spark: SparkSession, source_dir: str) -> str:
+    """The latest fit saved by :func:`train_and_evaluate` for these tables, fitting one if there is none."""
+    return versions.current_path(spark, _run_dir(spark, source_dir)) or _fit(spark, source_dir)
 
 
 def _saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The model saved by :func:`train_and_evaluate` for these tables, fitting it first if there is none."""
-    path = _run_dir(spark, source_dir) + "/model"
-    try:
-        return mdl.load_model(path)
-    except Exception:  # no saved model yet
-        return _fit(spark, source_dir).model
+    return mdl.load_model(_fitted_folder(spark, source_dir) + "/model")
 
 
 def _saved_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per table and check: exact duplicates, orphan references and impossible dates that the jobs drop or repeat."""
-    _saved_model(spark, source_dir)
-    return sinks.read_table(spark, _run_dir(spark, source_dir) + "/split")
+    return sinks.read_table(spark, _fitted_folder(spark, source_dir) + "/split")
 
 
 def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,26 +431,26 @@ def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The deduplicated 11 model inputs and label of the training table, type coded alphabetically."""
+    """The model input with the larger class cut, without replacement, to the size of the smaller."""
     tr = training_set(spark, source_dir)
     return smp.as_model_input(smp.balanced_sample(smp.model_frame(tr, smp.fit_type_coding(tr)), SEED))
 
 
 def split_train_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The model input with the larger class cut, without replacement, to the size of the smaller."""
+    """The balanced sample split exactly 80/20 into train and test rows, seed 7, not stratified."""
     split, _ = modeling.prepare_split(training_set(spark, source_dir), SEED)
     return split.select("user_subscription_id", "split", "actual_Y")
 
 
 def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The balanced sample split exactly 80/20 into train and test rows, seed 7, not stratified."""
-    fitted = _fit(spark, source_dir)
-    modeling.log_metrics(fitted.metrics, "fit")
-    return sinks.read_table(spark, _run_dir(spark, source_dir) + "/metrics")
+    """Fit the classifier on the train split, save it with its codings, and return the metrics per split and class."""
+    metrics = sinks.read_table(spark, _fit(spark, source_dir) + "/metrics")
+    modeling.log_metrics(metrics, "fit")
+    return metrics
 
 
 def fit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the classifier on the train split, save it with its codings, and return the metrics per split and class."""
+    """Predictions and class probabilities of the saved model on its own train rows."""
     model = _saved_model(spark, source_dir)
     train = _saved_split(spark, source_dir).where(F.col("split") == "train")
     return mdl.score(model, train, keep=["user_subscription_id", "actual_Y"])
@@ -462,7 +459,7 @@ def fit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the test rows with the fitted model and with a copy loaded back from its folder."""
     fitted = modeling.train_and_evaluate(training_set(spark, source_dir), SEED)
-    path = area(spark, "round_trip", fingerprint(source_dir)) + "/model"
+    path = area(spark, "round_trip", fingerprint(source_dir), uuid.uuid4().hex) + "/model"
     mdl.save_model(fitted.model, path)
     loaded = mdl.load_model(path)
     test = fitted.split.where(F.col("split") == "test")
@@ -485,7 +482,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predictions and class probabilities of the saved model on its own train rows."""
+    """Every scoring row scored by the saved model: predicted outcome and class probabilities."""
     model = _saved_model(spark, source_dir)
     scored = reporting.score_subscriptions(model, scoring_set(spark, source_dir))
     return scored.select(
@@ -494,21 +491,20 @@ def score_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scoring_batch_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every scoring row scored by the saved model: predicted outcome and class probabilities."""
+    """Accuracy, precision, recall and F1 of the saved model on the whole scoring batch."""
     return mdl.classification_metrics(score_subscriptions(spark, source_dir))
 
 
 def risk_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: str | None = None) -> DataFrame:
-    """Accuracy, precision, recall and F1 of the saved model on the whole scoring batch."""
+    """The renewal-risk report: scored terms with 5 to 15 days left and their probabilities; also written as CSV."""
     model = _saved_model(spark, source_dir)
     report = reporting.risk_report(model, scoring_set(spark, source_dir, as_of, now), as_of, now)
-    path = area(spark, "reports", fingerprint(source_dir, as_of, now))
-    sinks.write_csv_report(report, path)
+    versions.publish(report, area(spark, "reports", fingerprint(source_dir, as_of, now)), "csv")
     return report
 
 
 def at_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The renewal-risk report: scored terms with 5 to 15 days left and their probabilities; also written as CSV."""
+    """The risk report summarised by days left: rows, in progress, cancelled, predicted cancels, mean probability."""
     model = _saved_model(spark, source_dir)
     return reporting.at_risk_summary(reporting.risk_report(model, scoring_set(spark, source_dir), AS_OF))
 
@@ -539,7 +535,7 @@ def run_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_retention_run(
     spark: SparkSession, source_dir: str, run_id: str = "scheduled__2022-01-01T15:00:00", run_date: str = NOW
 ) -> DataFrame:
-    """The risk report summarised by days left: rows, in progress, cancelled, predicted cancels, mean probability."""
+    """Run the daily chain for the run date on these tables and return the run's report rows."""
     archive_dir = area(spark, "archive", fingerprint(source_dir))
     return cut_lineage(daily_run.daily_retention_run(spark, _tables(spark, source_dir), archive_dir, run_id, run_date))
 

@@ -81,7 +81,8 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a folder that does not exist yet."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

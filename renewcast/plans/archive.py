@@ -1,16 +1,16 @@
 """Archiving run outputs under region and run id.
 
-All runs share one table partitioned by ``region`` and ``run_id``; a write
-replaces only the partitions it carries (dynamic partition overwrite), so
-rerunning a run id replaces that run and leaves earlier runs queryable.
+All runs share one table laid out by ``region`` and ``run_id``. Each write
+of a run is a new version of that run only (see
+:mod:`renewcast.sources.versions`), so rerunning a run id replaces that run
+for every reader and leaves the other runs as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from renewcast.sources.sinks import replace_partitions
+from renewcast.sources.versions import publish_keyed, read_keyed
 
 PARTITIONS = ("region", "run_id")
 
@@ -21,9 +21,9 @@ def run_key(run_id: str) -> str:
 
 
 def archive_run(df: DataFrame, path: str, region: str, run_id: str) -> None:
-    tagged = df.withColumns({"region": F.lit(region), "run_id": F.lit(run_key(run_id))})
-    replace_partitions(tagged, path, PARTITIONS)
+    publish_keyed(df, path, {"region": region, "run_id": run_key(run_id)})
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Every run's current rows, with ``region`` and ``run_id`` columns."""
+    return read_keyed(spark, path, PARTITIONS)

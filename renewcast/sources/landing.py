@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from renewcast.schemas import TABLES
 from renewcast.sources.csv import read_landed_csv
-from renewcast.sources.sinks import write_table
 from renewcast.sources.tables import SourceTables
+from renewcast.sources.versions import current_path, publish
 
 
 def export_tables(tables: SourceTables, folder: str) -> None:
-    """Write each table whole, all columns, under ``<folder>/<table>/`` with a header; replaces any earlier copy."""
+    """Land each table whole, all columns, as CSV with a header under ``<folder>/<table>/``.
+
+    Each landing is a new version of the table's folder and replaces the
+    previous one for every reader; it never appends to it.
+    """
     for name, df in tables.as_dict().items():
-        write_table(df, f"{folder.rstrip('/')}/{name}", "csv")
+        publish(df, f"{folder.rstrip('/')}/{name}", "csv")
 
 
 def read_landed(spark: SparkSession, folder: str) -> SourceTables:
-    """The landed copies, read back into their declared types."""
-    return SourceTables(**{name: read_landed_csv(spark, f"{folder.rstrip('/')}/{name}", name) for name in TABLES})
+    """The current landed copies, read back into their declared types."""
+    paths = {name: current_path(spark, f"{folder.rstrip('/')}/{name}") for name in TABLES}
+    missing = [n for n, p in paths.items() if p is None]
+    if missing:
+        raise FileNotFoundError(f"no landed copy of {missing} under {folder}")
+    return SourceTables(**{name: read_landed_csv(spark, path, name) for name, path in paths.items()})
 
 
 def landing_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.sources.sinks import write_table
-from renewcast.workspace import cut_lineage
+from renewcast.sources.versions import publish, read_current
 
 
 def merge_by_id(base: DataFrame, changes: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
@@ -16,12 +15,11 @@ def merge_by_id(base: DataFrame, changes: DataFrame, key: str = "id", version: s
     return kept.unionByName(latest.select(*base.columns))
 
 
-def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str = "id") -> DataFrame:
-    """Upsert ``changes`` into the Parquet table at ``path`` in place; repeating the same changes is a no-op.
+def merge_into(spark: SparkSession, table: str, changes: DataFrame, key: str = "id") -> DataFrame:
+    """Upsert ``changes`` into the versioned table at ``table``; repeating the same changes is a no-op.
 
-    The merged rows are checkpointed first, so the rewrite never reads the
-    files it replaces.
+    The merged rows become the table's new current version; the version they
+    were read from stays untouched, so the write never reads what it replaces.
     """
-    merged = cut_lineage(merge_by_id(spark.read.parquet(path), changes, key))
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    publish(merge_by_id(read_current(spark, table), changes, key), table)
+    return read_current(spark, table)

@@ -22,8 +22,8 @@ CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write a new table at ``path``, which must not exist yet (see :mod:`renewcast.sources.versions`)."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     if partition_by:
@@ -31,25 +31,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     writer.save(path)
 
 
+
+
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as CSV with a header; one file only when asked (it funnels through one task)."""
     write_table(df.coalesce(1) if single_file else df, path, "csv")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)

@@ -1,13 +1,15 @@
 """An idempotent per-batch sink for update-mode streaming aggregates.
 
-Each micro-batch writes the rows whose state changed into its own
-``batch_id=N`` folder with overwrite, so a batch replayed after a failure
-replaces its own output instead of duplicating it. The current value of a
-key is the row of the highest batch that touched it.
+Each attempt at a micro-batch writes the rows whose state changed into a
+fresh ``batch_id=N/attempt=<id>`` folder. A batch replayed after a failure
+writes the same rows again under a new attempt; since the current value of
+a key is the row of the highest batch that touched it, and two attempts of
+one batch hold equal rows, a replay changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -24,6 +26,7 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key over all batch folders."""
     updates = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*[c for c in updates.columns if c not in keys and c != "batch_id"]), "batch_id")
+    values = [c for c in updates.columns if c not in keys and c not in ("batch_id", "attempt")]
+    latest = F.max_by(F.struct(*values), "batch_id")
     out = updates.groupBy(*keys).agg(latest.alias("_v"))
     return out.select(*keys, "_v.*")

@@ -13,6 +13,7 @@ from renewcast.sources import csv as csv_source
 from renewcast.sources import landing, merge
 from renewcast.sources.sinks import write_table
 from renewcast.sources.tables import SourceTables
+from renewcast.sources.versions import publish
 
 
 def test_landing_reads_back_equal_values(spark, data_root, scratch):
@@ -63,7 +64,7 @@ def test_csv_rejects_malformed_values(spark, scratch, bad):
 def test_merge_replaces_inserts_and_is_idempotent(spark, scratch):
     base = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "id long, v string, updated_at long")
     changes = spark.createDataFrame([(2, "B", 2), (3, "c", 2), (3, "C", 3)], "id long, v string, updated_at long")
-    write_table(base, scratch + "/t")
+    publish(base, scratch + "/t")
     once = sorted(merge.merge_into(spark, scratch + "/t", changes).collect())
     twice = sorted(merge.merge_into(spark, scratch + "/t", changes).collect())
     assert [tuple(r) for r in once] == [(1, "a", 1), (2, "B", 2), (3, "C", 3)]
@@ -72,9 +73,11 @@ def test_merge_replaces_inserts_and_is_idempotent(spark, scratch):
 
 def test_rerunning_a_run_replaces_only_that_run(spark, scratch):
     path = scratch + "/archive"
-    first = spark.range(3).withColumn("v", F.lit(1))
+    first = spark.range(3).withColumn("value", F.lit(1))
     archive.archive_run(first, path, "UAE", "scheduled__2021-06-14T15:00:00")
-    archive.archive_run(spark.range(2).withColumn("v", F.lit(2)), path, "UAE", "scheduled__2021-06-15T15:00:00")
+    archive.archive_run(spark.range(2).withColumn("value", F.lit(2)), path, "UAE", "scheduled__2021-06-15T15:00:00")
     archive.archive_run(first, path, "UAE", "scheduled__2021-06-14T15:00:00")
     got = archive.read_archive(spark, path).groupBy("run_id").agg(F.count("*").alias("n")).collect()
     assert {r["run_id"]: r["n"] for r in got} == {"scheduled__2021-06-14T15.00.00": 3, "scheduled__2021-06-15T15.00.00": 2}
+    # Rewriting a run publishes a new version of it; nothing of the first write is removed.
+    assert len(spark.read.text(path + "/_versions").collect()) == 3
