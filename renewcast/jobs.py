@@ -249,7 +249,9 @@ def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scoring_features(t: SourceTables, **children: DataFrame) -> DataFrame:
-    return feat.scoring_features(_dated_activity(t, **children), ts(AS_OF))
+    facts = ords.order_facts(**children)
+    activity = scoring.scoring_activity(scoring.scored_terms(t, AS_OF), t, ts(AS_OF), facts=facts)
+    return feat.scoring_features(activity, ts(AS_OF), ratings=facts)
 
 
 def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

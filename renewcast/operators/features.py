@@ -41,6 +41,11 @@ def on_time(expected: Column, created: Column, minutes: int) -> Column:
     return F.coalesce(~off_by_more_than(expected, created, minutes), F.lit(False))
 
 
+# Fields of a term's last order carried through the aggregations.
+LAST_FIELDS = (
+    "schedule_on", "order_id", "history_status", "expected_time", "created_at", "first_issue", "issue_rows",
+    "has_null_issue", "max_raw_rating", "valid_rating_sum", "valid_rating_count",
+)
 def order_day_activity(orders: DataFrame, weighted: bool = True, late_minutes: int = 15) -> DataFrame:
     """Reduce orders (joined to :func:`order_facts`) to one row per term and exact ``schedule_on``.
 
@@ -63,10 +68,7 @@ def order_day_activity(orders: DataFrame, weighted: bool = True, late_minutes: i
     def wsum(cond: Column, weight: Column = w) -> Column:
         return F.sum(F.when(cond, weight).otherwise(F.lit(0)))
 
-    last = F.struct(
-        "schedule_on", "order_id", "history_status", "expected_time", "created_at", "first_issue",
-        "issue_rows", "max_raw_rating", "valid_rating_sum", "valid_rating_count", "raw_ratings", "issue_flags",
-    )
+    # Within one delivery time the last order is the one with the highest id.
     return orders.groupBy("user_subscription_id", "schedule_on").agg(
         wsum(status.isin(DELIVERED, DELIVERED_TO_CONCIERGE)).alias("delivered_orders"),
         wsum(status == CANCELLED).alias("total_cancel"),
@@ -78,7 +80,7 @@ def order_day_activity(orders: DataFrame, weighted: bool = True, late_minutes: i
         F.sum(w * F.coalesce(F.col("valid_rating_count"), F.lit(0))).alias("rating_den"),
         wsum(late, late_w).alias("late_rows"),
         F.sum(late_w).alias("all_rows"),
-        F.max(last).alias("last"),
+        *[F.max_by(f, "order_id").alias(f"last_{f}") for f in LAST_FIELDS],
     )
 
 
@@ -86,20 +88,24 @@ def term_activity(term_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Aggregate a term's delivery-time rows (:func:`order_day_activity` joined to terms) per term.
 
     Day flags become numbers of distinct delivery times: each input row is one
-    ``schedule_on`` of the term. One row per term with at least one order.
+    ``schedule_on`` of the term, so the latest row's last order is the term's.
+    The term's own fields depend on its id only, so grouping by them as well
+    needs no further shuffle and keeps the aggregation hash-based. One row per
+    term with at least one order.
     """
-    carried = [F.any_value(c).alias(c) for c in TERM_FIELDS if c in term_days.columns]
+    carried = [c for c in TERM_FIELDS if c in term_days.columns]
     sums = ("delivered_orders", "total_cancel", "payment_declined_orders", "total_order_issues",
             "saving_orders", "rating_num", "rating_den", "late_rows", "all_rows")
-    return term_days.groupBy(*keys, "user_subscription_id").agg(
-        *carried,
+    return term_days.groupBy(*keys, "user_subscription_id", *carried).agg(
         *[F.sum(c).alias(c) for c in sums],
         F.count_if(F.col("total_cancel") > 0).alias("order_cancel"),
         F.count_if(F.col("payment_declined_orders") > 0).alias("payment_fail"),
         F.count_if(F.col("total_order_issues") > 0).alias("issue_count"),
         F.sum("saving_total").alias("saving_total"),
-        F.max("last").alias("last"),
-    )
+        *[F.max_by(f"last_{f}", "schedule_on").alias(f"last_{f}") for f in LAST_FIELDS],
+    ).select(
+        "*", F.struct(*[F.col(f"last_{f}").alias(f) for f in LAST_FIELDS]).alias("last")
+    ).drop(*[f"last_{f}" for f in LAST_FIELDS])
 
 
 def with_batch_means(df: DataFrame, keys: Sequence[str], means: dict[str, Column]) -> DataFrame:
@@ -187,19 +193,33 @@ def daily_order_counts(term_days: DataFrame, keys: Sequence[str] = ()) -> DataFr
 # Scoring profile ----------------------------------------------------------------------------
 
 
-def scoring_features(activity: DataFrame, as_of: Column, keys: Sequence[str] = ()) -> DataFrame:
+def scoring_features(
+    activity: DataFrame, as_of: Column, keys: Sequence[str] = (), ratings: DataFrame | None = None
+) -> DataFrame:
     """Per-term scoring features, one row per distinct last-order (issue flag, filled rating).
 
-    ``as_of`` may be a literal or a batch-key column.
+    ``as_of`` may be a literal or a batch-key column. ``ratings`` holds each
+    order's distinct raw ratings (``order_id``, ``raw_ratings``, from
+    :func:`order_facts`); the last order is looked up in it by id, one row
+    per term. Without it every last order counts as unrated.
     """
     df = finish_features(activity, keys)
-    flags = F.when(F.size(F.col("last.issue_flags")) > 0, F.col("last.issue_flags")).otherwise(
-        F.array(F.lit(False))
+    if ratings is not None:
+        found = ratings.select(F.col("order_id").alias("_last_order"), F.col("raw_ratings").alias("_raw"))
+        df = df.join(found, df["last.order_id"] == found["_last_order"], "left").drop("_last_order")
+    else:
+        df = df.withColumn("_raw", F.lit(None).cast("array<double>"))
+    no_issue_row = F.coalesce(F.col("last.issue_rows"), F.lit(0)) == 0
+    flags = F.array_distinct(
+        F.array_compact(
+            F.array(
+                F.when(F.col("last.first_issue").isNotNull(), F.lit(True)),
+                F.when(no_issue_row | F.coalesce(F.col("last.has_null_issue"), F.lit(False)), F.lit(False)),
+            )
+        )
     )
     mean = F.col("_last_rating_mean")
-    raw = F.when(F.size(F.col("last.raw_ratings")) > 0, F.col("last.raw_ratings")).otherwise(
-        F.array(F.lit(None).cast("double"))
-    )
+    raw = F.when(F.size(F.col("_raw")) > 0, F.col("_raw")).otherwise(F.array(F.lit(None).cast("double")))
     filled = F.array_distinct(F.transform(raw, lambda r: fill_rating(r, mean)))
     return (
         df.withColumns(

@@ -82,8 +82,8 @@ def order_facts(
     (delivery time, saving) rows; ``rating_rows``, ``valid_rating_sum``,
     ``valid_rating_count``, ``max_raw_rating`` and ``raw_ratings`` over
     distinct ratings (-1 and null are not valid); ``issue_rows``,
-    ``first_issue`` (lowest issue id) and ``issue_flags`` over distinct issue
-    rows; and the top history event's ``history_status``, ``expected_time``
+    ``first_issue`` (lowest issue id) over distinct issue rows, and ``has_null_issue`` when one of them has no issue code; and the
+    top history event's ``history_status``, ``expected_time``
     and ``created_at``. Exact repeats of child rows count once.
     """
     pieces: list[DataFrame] = []
@@ -123,7 +123,7 @@ def order_facts(
         raw.alias("raw_ratings"),
         F.size("i").alias("issue_rows"),
         F.array_min(issue_ids).alias("first_issue"),
-        F.array_distinct(F.transform(issue_ids, lambda v: v.isNotNull())).alias("issue_flags"),
+        F.exists("i", lambda x: x["issue_id"].isNull()).alias("has_null_issue"),
         F.col("h.status").alias("history_status"),
         F.col("h.expected_time").alias("expected_time"),
         F.col("h.created_at").alias("created_at"),

@@ -91,8 +91,9 @@ def scoring_set(
 ) -> DataFrame:
     """Features of active plan terms as of ``as_of``, rounded, one row per distinct last-order pairing."""
     terms = scored_terms(tables, as_of, now, profile)
-    activity = scoring_activity(terms, tables, _lit(as_of), profile=profile)
-    return round_scoring(feat.scoring_features(activity, _lit(as_of)))
+    facts = all_order_facts(tables)
+    activity = scoring_activity(terms, tables, _lit(as_of), profile=profile, facts=facts)
+    return round_scoring(feat.scoring_features(activity, _lit(as_of), ratings=facts))
 
 
 def scoring_set_backfill(
@@ -101,6 +102,7 @@ def scoring_set_backfill(
     """Scoring sets for every day from ``first`` to ``last`` in one job, with ``as_of = now`` each day."""
     keys = ("as_of",)
     terms = dated_terms(tables, first, last, profile)
-    activity = scoring_activity(terms, tables, F.col("as_of"), keys, profile)
-    out = round_scoring(feat.scoring_features(activity, F.col("as_of"), keys), keys)
+    facts = all_order_facts(tables)
+    activity = scoring_activity(terms, tables, F.col("as_of"), keys, profile, facts)
+    out = round_scoring(feat.scoring_features(activity, F.col("as_of"), keys, ratings=facts), keys)
     return out.withColumn("as_of", F.to_date("as_of"))
