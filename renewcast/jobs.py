@@ -251,7 +251,7 @@ def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def _scoring_features(t: SourceTables, **children: DataFrame) -> DataFrame:
     facts = ords.order_facts(**children)
     activity = scoring.scoring_activity(scoring.scored_terms(t, AS_OF), t, ts(AS_OF), facts=facts)
-    return feat.scoring_features(activity, ts(AS_OF), ratings=facts)
+    return feat.scoring_features(activity, ts(AS_OF), meal_ratings=t.meal_ratings)
 
 
 def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

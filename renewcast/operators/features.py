@@ -194,18 +194,25 @@ def daily_order_counts(term_days: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 
 def scoring_features(
-    activity: DataFrame, as_of: Column, keys: Sequence[str] = (), ratings: DataFrame | None = None
+    activity: DataFrame, as_of: Column, keys: Sequence[str] = (), meal_ratings: DataFrame | None = None
 ) -> DataFrame:
     """Per-term scoring features, one row per distinct last-order (issue flag, filled rating).
 
-    ``as_of`` may be a literal or a batch-key column. ``ratings`` holds each
-    order's distinct raw ratings (``order_id``, ``raw_ratings``, from
-    :func:`order_facts`); the last order is looked up in it by id, one row
-    per term. Without it every last order counts as unrated.
+    ``as_of`` may be a literal or a batch-key column. The distinct raw ratings
+    of each term's last order are read from ``meal_ratings``, semi-joined to
+    the last orders' ids (one per term) first; without the table every last
+    order counts as unrated.
     """
     df = finish_features(activity, keys)
-    if ratings is not None:
-        found = ratings.select(F.col("order_id").alias("_last_order"), F.col("raw_ratings").alias("_raw"))
+    if meal_ratings is not None:
+        last_ids = df.select(F.col("last.order_id").alias("order_id")).distinct()
+        found = (
+            meal_ratings.select("order_id", "rating")
+            .join(last_ids, "order_id", "left_semi")
+            .groupBy("order_id")
+            .agg(F.collect_set(F.struct("rating")).alias("_r"))
+            .select(F.col("order_id").alias("_last_order"), F.transform("_r", lambda x: x["rating"]).alias("_raw"))
+        )
         df = df.join(found, df["last.order_id"] == found["_last_order"], "left").drop("_last_order")
     else:
         df = df.withColumn("_raw", F.lit(None).cast("array<double>"))

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.functions.joins import bounded_broadcast
 from renewcast.functions.time import HOUR_US, floor_avg_months, floor_days, hours_between, micros_between, ts
 from renewcast.profiles import SCORING, TRAINING, ScoringProfile, TrainingProfile
 
@@ -43,9 +42,14 @@ def paid_terms(user_subscriptions: DataFrame) -> DataFrame:
 
 
 def attach_plan_fee(terms: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Inner-join the plan catalogue for ``fee``; terms of unknown plans drop out."""
+    """Inner-join the plan catalogue for ``fee``; terms of unknown plans drop out.
+
+    The catalogue is a small table: the planner broadcasts it from its file
+    size, and adaptive execution re-checks the measured size, falling back to a
+    shuffle join should it ever grow past the broadcast threshold.
+    """
     plans = subscriptions.select(F.col("id").alias("subscription_id"), "fee")
-    return terms.join(bounded_broadcast(plans), "subscription_id", "inner")
+    return terms.join(plans, "subscription_id", "inner")
 
 
 def eligible_subscriptions(

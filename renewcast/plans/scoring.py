@@ -93,7 +93,7 @@ def scoring_set(
     terms = scored_terms(tables, as_of, now, profile)
     facts = all_order_facts(tables)
     activity = scoring_activity(terms, tables, _lit(as_of), profile=profile, facts=facts)
-    return round_scoring(feat.scoring_features(activity, _lit(as_of), ratings=facts))
+    return round_scoring(feat.scoring_features(activity, _lit(as_of), meal_ratings=tables.meal_ratings))
 
 
 def scoring_set_backfill(
@@ -104,5 +104,5 @@ def scoring_set_backfill(
     terms = dated_terms(tables, first, last, profile)
     facts = all_order_facts(tables)
     activity = scoring_activity(terms, tables, F.col("as_of"), keys, profile, facts)
-    out = round_scoring(feat.scoring_features(activity, F.col("as_of"), keys, ratings=facts), keys)
+    out = round_scoring(feat.scoring_features(activity, F.col("as_of"), keys, meal_ratings=tables.meal_ratings), keys)
     return out.withColumn("as_of", F.to_date("as_of"))
