@@ -4,6 +4,8 @@
         --run-id scheduled__2022-01-01T15:00:00 --date 2022-01-01
     python -m renewcast job risk_report --source /data/raw --out /data/out/risk_report
 
+Spark's web UI stays off unless ``--ui`` is given before the command.
+
 Session settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the cluster defaults.
 """
@@ -37,10 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("name")
     one.add_argument("--source", required=True)
     one.add_argument("--out", required=True)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName(f"renewcast-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"renewcast-{args.command}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     apply_defaults(spark)
     if args.command == "daily":
         report = daily_retention_run(
