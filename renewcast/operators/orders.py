@@ -167,14 +167,16 @@ def orders_to_date(scored: DataFrame, orders: DataFrame, as_of: Column) -> DataF
 
 
 def last_order(term_orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The latest order of each term by ``schedule_on``, ties to the highest order id."""
-    last = term_orders.groupBy(*keys, "user_subscription_id").agg(
-        F.max(F.struct("schedule_on", "order_id", "status")).alias("last")
+    """The latest order of each term by ``schedule_on``, ties to the highest order id.
+
+    Two hash aggregations: the highest order id per delivery time, then the
+    latest delivery time per term (unique within a term).
+    """
+    per_time = term_orders.groupBy(*keys, "user_subscription_id", "schedule_on").agg(
+        F.max("order_id").alias("order_id"), F.max_by("status", "order_id").alias("status")
     )
-    return last.select(
-        *keys,
-        "user_subscription_id",
-        F.col("last.order_id").alias("order_id"),
-        F.col("last.schedule_on").alias("last_order_sub"),
-        F.col("last.status").alias("status"),
+    return per_time.groupBy(*keys, "user_subscription_id").agg(
+        F.max_by("order_id", "schedule_on").alias("order_id"),
+        F.max("schedule_on").alias("last_order_sub"),
+        F.max_by("status", "schedule_on").alias("status"),
     )
