@@ -355,6 +355,11 @@ def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.retention_curve(_tables(spark, source_dir).user_subscriptions)
 
 
+def retention_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The retention curve split by the plan of each user's first paid term."""
+    return an.retention_curve(_tables(spark, source_dir).user_subscriptions, by_first_plan=True)
+
+
 def daily_otif(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders per delivery date and the share more than 15 minutes off the promised time."""
     t = _tables(spark, source_dir)

@@ -44,38 +44,53 @@ def user_tenure(user_subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def retention_curve(user_subscriptions: DataFrame, steps: int = 12, step_days: int = 30) -> DataFrame:
+def retention_curve(
+    user_subscriptions: DataFrame, steps: int = 12, step_days: int = 30, by_first_plan: bool = False
+) -> DataFrame:
     """Share of each first-paid-month cohort holding a paid term ``k * step_days`` days after its first start.
 
     Each term is turned into the range of steps it covers (no pairing of
     terms), then (user, step) pairs are made distinct and counted. Terms
-    without a user id cannot be followed and are left out.
+    without a user id cannot be followed and are left out. With
+    ``by_first_plan`` the cohorts are also split by the plan of the user's
+    first paid term (earliest start, then lowest term id).
     """
     terms = life.paid_terms(user_subscriptions).where(F.col("start_date").isNotNull() & F.col("user_id").isNotNull())
-    first = F.min("start_date").over(Window.partitionBy("user_id"))
-    terms = terms.withColumn("f", first)
+    by_user = Window.partitionBy("user_id")
+    terms = terms.withColumn("f", F.min("start_date").over(by_user))
+    group = ["cohort_month"]
+    if by_first_plan:
+        first_plan = F.min_by("subscription_id", F.struct("start_date", "user_subscription_id")).over(by_user)
+        terms = terms.withColumn("first_plan", first_plan)
+        group.append("first_plan")
     step = F.lit(step_days * DAY_US)
     k_lo = F.greatest(F.ceil(micros_between("f", "start_date") / step), F.lit(0))
     k_hi = F.least(F.floor(micros_between("f", "end_date") / step), F.lit(steps))
     covered = (
         terms.where(F.col("end_date").isNotNull())
-        .select("user_id", month_start("f").alias("cohort_month"), k_lo.cast("int").alias("lo"), k_hi.cast("int").alias("hi"))
+        .withColumn("cohort_month", month_start("f"))
+        .select("user_id", *group, k_lo.cast("int").alias("lo"), k_hi.cast("int").alias("hi"))
         .where(F.col("lo") <= F.col("hi"))
-        .select("user_id", "cohort_month", F.explode(F.sequence("lo", "hi")).alias("k"))
+        .select("user_id", *group, F.explode(F.sequence("lo", "hi")).alias("k"))
         .distinct()
-        .groupBy("cohort_month", "k")
+        .groupBy(*group, "k")
         .agg(F.count("*").alias("retained"))
     )
     cohorts = (
-        terms.select("user_id", month_start("f").alias("cohort_month"))
+        terms.withColumn("cohort_month", month_start("f"))
+        .select("user_id", *group)
         .distinct()
-        .groupBy("cohort_month")
+        .groupBy(*group)
         .agg(F.count("*").alias("users"))
-        .select("cohort_month", "users", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
-    )
-    return cohorts.join(covered, ["cohort_month", "k"], "left").select(
-        "cohort_month",
-        "k",
+        .select(*group, "users", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
+    )
+    keys = [*group, "k"]
+    c, r = cohorts.alias("c"), covered.alias("r")
+    # A null first plan is a group of its own, so the keys match null-safely.
+    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    return c.join(r, cond, "left").select(
+        *[F.col(f"c.{k}").alias(k) for k in group],
+        F.col("c.k").alias("k"),
         "users",
         F.coalesce(F.col("retained"), F.lit(0)).cast("bigint").alias("retained"),
         (F.coalesce(F.col("retained"), F.lit(0)) / F.col("users")).alias("share"),

@@ -445,6 +445,22 @@ hit AS (
 SELECT cohort_month, k, count(*) AS users, count(*) FILTER (WHERE kept) AS retained,
   (count(*) FILTER (WHERE kept)) / count(*) AS share
 FROM hit GROUP BY cohort_month, k"""
+RETENTION_BY_PLAN = """
+WITH paid AS (SELECT id, user_id, subscription_id, start_date, end_date FROM user_subscriptions
+              WHERE is_trial = 0 AND start_date IS NOT NULL AND user_id IS NOT NULL),
+firsts AS (SELECT user_id, min(start_date) AS f, arg_min_null(subscription_id, (start_date, id)) AS first_plan
+           FROM paid GROUP BY user_id),
+ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(0, 13) t(k)),
+grid AS (SELECT f.user_id, CAST(date_trunc('month', f.f) AS DATE) AS cohort_month, f.first_plan, f.f, ks.k
+         FROM firsts f, ks),
+hit AS (
+  SELECT g.cohort_month, g.first_plan, g.k, g.user_id,
+    bool_or(p.start_date <= g.f + g.k * INTERVAL 30 DAY AND g.f + g.k * INTERVAL 30 DAY <= p.end_date) AS kept
+  FROM grid g JOIN paid p USING (user_id) GROUP BY 1, 2, 3, 4
+)
+SELECT cohort_month, first_plan, k, count(*) AS users, count(*) FILTER (WHERE kept) AS retained,
+  (count(*) FILTER (WHERE kept)) / count(*) AS share
+FROM hit GROUP BY cohort_month, first_plan, k"""
 DAILY_OTIF = "WITH " + _TOP.strip() + f"""
 SELECT CAST(o.schedule_on AS DATE) AS delivery_date, count(*) AS delivered,
   count(*) FILTER (WHERE t.expected_time IS NOT NULL AND t.created_at IS NOT NULL) AS timed,
