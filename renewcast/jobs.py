@@ -319,7 +319,7 @@ def approx_no_order_days_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Metrics of a stand-in rule (cancel when any order was cancelled or the last one failed)."""
+    """Metrics of a fixed rule (cancel when any order was cancelled or the last one failed)."""
     rows = scoring_set(spark, source_dir).withColumn(
         "predicted_Y",
         F.when((F.col("total_cancel") > 0) | F.col("last_failed_order"), "cancel").otherwise("renew"),
