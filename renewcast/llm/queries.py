@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.llm import mixing, packing, secret_scan, shingle_join, toxicity
-from renewcast.llm.storage import read_table, stored
+from renewcast.llm import mixing, packing, repeated_passages, secret_scan, shingle_join, topk_search, toxicity, warc, winnowing
+from renewcast.llm.storage import new_folder, read_table, stored
 
 
 def tokenizer_path() -> str:
@@ -51,3 +51,36 @@ def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "lang", "text")
     rated = mixing.sampling_rates(mixing.with_topics(docs, mixing.fit_topics(docs)).drop("text"))
     return rated.withColumn("sampled", mixing.sampled())
+
+
+def largest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five vectors with the largest integer inner product for every fiftieth vector."""
+    scaled = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x.cast("double")).cast("double")))
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", scaled.alias("vector"))
+    return topk_search.top_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint, that of the text with its last third replaced from the next document, and how alike they are."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = winnowing.with_next(winnowing.with_fingerprint(docs, "text", "kept"), ["text", "kept"])
+    rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("cut")), F.substring("next_text", F.lit(1), F.col("cut")))
+    rows = winnowing.with_fingerprint(rows.withColumn("edited", edited).drop("text", "next_text"), "edited", "edited_kept")
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), winnowing.spelled(F.col("kept")).alias("fingerprint"),
+                       winnowing.spelled(F.col("edited_kept")).alias("edited_fingerprint"),
+                       winnowing.likeness(F.col("kept"), F.col("edited_kept")).alias("near_edited"),
+                       winnowing.likeness(F.col("kept"), F.col("next_kept")).alias("near_next"))
+
+
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that also occur elsewhere."""
+    cut = repeated_passages.remove_repeats(read_table(spark, source_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records as read back from them."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -124,5 +124,5 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "la
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
                         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
     rows = set_aside(docs, "live_hashes")
-    marked = rows.join(live, "doc_id", "left").withColumn("text", F.when(F.col("live_hashes").isNull(), text).otherwise(clean))
+    marked = rows.join(live.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("live_hashes").isNull(), text).otherwise(clean))
     return marked.select(*rows.columns).toDF(*docs.columns)

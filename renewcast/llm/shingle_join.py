@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from renewcast.llm.components import connected_components
 from renewcast.llm.storage import stored
-from renewcast.llm.words import mix, shingle_sets
+from renewcast.llm.words import mix, shared_rows, shingle_sets
 
 SKETCH_BITS = 1024
 # Documents of one block compared in one step; larger groups are compared tile by tile.
@@ -100,34 +100,6 @@ def _profiler(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     return profile
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and node, the distinct rows whose key has several nodes."""
-    key, node = np.empty(0, np.int64), np.empty(0, np.int64)
-    joined = False  # whether the row carried over already has a partner
-
-    def rows(keep: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(key[:len(keep)][keep]), pa.array(node[:len(keep)][keep])], names=["key", "node"])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key = np.concatenate([key, batch.column("key").to_numpy()])
-        node = np.concatenate([node, batch.column("node").to_numpy()])
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-        key, node = key[new], node[new]
-        same = key[1:] == key[:-1]
-        keep = np.zeros(len(key), bool)
-        keep[1:] |= same
-        keep[:-1] |= same
-        keep[0] |= joined
-        joined = bool(keep[-1])
-        yield rows(keep[:-1])
-        key, node = key[-1:], node[-1:]
-    if len(key):
-        yield rows(np.array([joined]))
-
-
 def _forest(distance: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges of a minimum spanning forest over the allowed pairs (Prim's algorithm)."""
     n = len(distance)
@@ -230,21 +202,21 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "profiles")
     keys = profiles.filter("node is not null").select("node", F.explode("keys").alias("key"))
     shared = stored(keys.repartition("key").sortWithinPartitions("key", "node")
-                    .mapInArrow(_shared_keys, "key long, node long"), "shared-blocks")
+                    .mapInArrow(shared_rows("key", "node"), "key long, node long"), "shared-blocks")
     met = shared.select("node").distinct()
     nodes = stored(
         profiles.join(met, "node").groupBy("node").agg(
             F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "nodes")
 
+    # One shuffle of the texts, by the same plan at every size, brings those that met to their nodes.
+    texts = stored(docs.join(nodes.select("node", F.col("first_doc").alias("doc_id")).hint("merge"), "doc_id")
+                   .groupBy("node").agg(F.max("text").alias("text")), "met-texts")
+
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        texts = stored(docs.join(wanted.select("node", F.col("first_doc").alias("doc_id")), "doc_id")
-                       .groupBy("node").agg(F.max("text").alias("text")), "pair-texts")
         return stored(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_verifier(words, percent), "a long, b long"), "links")
 
     links = verified(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True))
@@ -267,4 +239,4 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Columns are those of ``docs``. Rows that repeat a ``doc_id`` stay or go together.
     """
     dropped = link_documents(docs, words, percent).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,7 @@ distinct word of a batch is handled once, however often it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,3 +112,35 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield mix(np.array([whole], np.uint64))
             else:
                 yield np.empty(0, np.uint64)
+
+
+def shared_rows(*columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For rows of whole numbers sorted by ``columns``: the distinct rows whose first column also occurs in another one.
+
+    Holds one batch at a time, however many rows share a value.
+    """
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.empty((len(columns), 0), np.int64)
+        joined = False  # whether the row carried over already has a partner
+
+        def out(keep: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c[:len(keep)][keep]) for c in rows], names=list(columns))
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate([rows, np.stack([batch.column(c).to_numpy() for c in columns])], axis=1)
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:, 1:] != rows[:, :-1]).any(0)
+            rows = rows[:, new]
+            same = rows[0, 1:] == rows[0, :-1]
+            keep = np.zeros(rows.shape[1], bool)
+            keep[1:] |= same
+            keep[:-1] |= same
+            keep[0] |= joined
+            joined = bool(keep[-1])
+            yield out(keep[:-1])
+            rows = rows[:, -1:]
+        if rows.shape[1]:
+            yield out(np.array([joined]))
+    return keep_shared
