@@ -101,7 +101,7 @@ def _find_stretches(length: int, seed: int) -> Callable[[Iterator[pa.RecordBatch
 
 
 def _list_strings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The hash and place of each string in the given stretches; those known to repeat get a second, empty place."""
+    """The hash and place of each string in the given stretches; of those known to repeat, an empty place stands for all."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = batch.column("text_key").to_pylist(), batch.column("stretches").to_pylist()
@@ -112,9 +112,10 @@ def _list_strings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     for s in places[row + text]:
                         start = np.arange(s["first"], s["last"] + 1)
                         string = hashes.of(start + offsets[text], start + offsets[text] + length).view(np.int64)
-                        out.append((string, np.full(len(start), keys[row + text]), start))
                         if s["repeats"]:
                             out.append((string, np.zeros(len(start), np.int64), np.full(len(start), -1)))
+                        else:
+                            out.append((string, np.full(len(start), keys[row + text]), start))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["string", "text_key", "start"])
     return strings
