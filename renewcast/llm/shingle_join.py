@@ -7,10 +7,12 @@ percentage. All such links are found without comparing all pairs:
    similar enough differs in at most ``d`` shingles, ``d`` following from the set
    sizes, so with ``d + 1`` blocks at least one XOR is equal on both sides. The
    number of blocks is fixed per band of set sizes; a document also takes part in
-   the next bands that its partners can fall in.
-2. Documents sharing a block meet. Each carries a 1,024-bit parity sketch of its
+   the next bands that its partners can fall in. A few spare blocks allow empty blocks,
+   which tell nothing, to be left out.
+2. Documents sharing a block meet. Each carries a short parity sketch of its
    set; the Hamming distance of two sketches is never more than the number of
-   shingles they differ in, so pairs too far apart are dropped at once.
+   shingles they differ in, so pairs too far apart are dropped at once. Sketches
+   that grow with the sets then do the same for long documents.
 3. What is left is verified on the full texts.
 
 Documents with equal sets are one node throughout. Large groups of near copies are
@@ -32,7 +34,7 @@ from renewcast.llm.components import connected_components
 from renewcast.llm.storage import stored
 from renewcast.llm.words import mix, shared_rows, shingle_sets
 
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 # Documents of one block compared in one step; larger groups are compared tile by tile.
 TILE = 1024
 
@@ -42,8 +44,8 @@ def most_different(total: np.ndarray | int, percent: int) -> np.ndarray | int:
     return (100 - percent) * total // (100 + percent)
 
 
-def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """(band, blocks) for each size band in which a set of ``size`` shingles can meet a partner.
+def size_bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """(band, blocks, spare blocks) for each size band in which a set of ``size`` shingles can meet a partner.
 
     Bands grow by a quarter each; a pair meets in the band of its larger set.
     """
@@ -52,27 +54,48 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
     while low <= largest_partner:
         high = max(low, low * 5 // 4)
         if high >= size:
-            found.append((band, int(most_different(2 * high, percent)) + 1))
+            different = int(most_different(2 * high, percent))
+            spare = (different + 7) // 8
+            found.append((band, different + 1 + spare, spare))
         low, band = high + 1, band + 1
     return found
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The XOR of each block's hashes, made unique per band and block."""
+    """The XOR of each block's hashes, made unique per band and block.
+
+    More blocks than spare ones are equal in a pair that links. A set with no more empty blocks than
+    that thus has an equal one that is not empty, and need not give the empty ones.
+    """
     keys = []
-    for band, blocks in size_bands(len(shingles), percent):
+    for band, blocks, spare in size_bands(len(shingles), percent):
         # The hashes are sorted, so dealing them out by their leading bits keeps blocks together.
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         present = np.flatnonzero(np.diff(block, prepend=block[0] + np.uint64(1)))
         xor = np.zeros(blocks, np.uint64)
         xor[block[present]] = np.bitwise_xor.reduceat(mix(shingles), present)
-        keys.append(mix(xor + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32))))
+        named = mix(xor + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)))
+        keys.append(named[block[present]] if blocks - len(present) <= spare else named)
     return np.concatenate(keys)
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
-    bits = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+def parity_sketch(shingles: np.ndarray, size: int = SKETCH_BITS) -> bytes:
+    """``size`` bits, each telling whether an odd number of the hashes fall on it."""
+    bits = (shingles & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=size) & 1).astype(np.uint8)).tobytes()
+
+
+def long_sketch(shingles: np.ndarray) -> bytes:
+    """A parity sketch of at least four bits for each shingle."""
+    return parity_sketch(shingles, max(64, 1 << int(4 * len(shingles) - 1).bit_length()))
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """Hamming distance of two sketches; the longer one is folded to the length of the other."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -85,18 +108,19 @@ def node_of(shingles: np.ndarray) -> int:
 def _profiler(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, sketches, keys = [], [], [], []
+            sizes, nodes, sketches, long, keys = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 sketches.append(parity_sketch(shingles) if len(shingles) else None)
+                long.append(long_sketch(shingles) if len(shingles) else None)
                 keys.append(block_keys(shingles, percent).view(np.int64) if len(shingles) else np.empty(0, np.int64))
             offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(sketches, pa.binary()),
+                 pa.array(sketches, pa.binary()), pa.array(long, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.empty(0, np.int64)])))],
-                names=["doc_id", "n_shingles", "node", "sketch", "keys"])
+                names=["doc_id", "n_shingles", "node", "sketch", "long_sketch", "keys"])
     return profile
 
 
@@ -163,6 +187,25 @@ def _comparer(percent: int, forest: bool) -> Callable[[Iterator[pa.RecordBatch]]
     return compare
 
 
+def _siever(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = most_different(batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy(), percent)
+            sketches = [batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b")]
+            keep = [sketch_distance(a, b) <= m for a, b, m in zip(*sketches, most)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return sieve
+
+
+def _own_texts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drops texts that only share their id with the text that a node stands for."""
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [node_of(x) if len(x) else None for x in shingle_sets(batch.column("text"), words)]
+            yield batch.filter(pa.array([a == b for a, b in zip(nodes, batch.column("node").to_pylist())], pa.bool_()))
+    return own
+
+
 def _verifier(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,30 +242,36 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     profiles = stored(docs.mapInArrow(
-        _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "profiles")
+        _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, long_sketch binary, keys array<long>"), "profiles")
     keys = profiles.filter("node is not null").select("node", F.explode("keys").alias("key"))
     shared = stored(keys.repartition("key").sortWithinPartitions("key", "node")
                     .mapInArrow(shared_rows("key", "node"), "key long, node long"), "shared-blocks")
     met = shared.select("node").distinct()
     nodes = stored(
-        profiles.join(met, "node").groupBy("node").agg(
-            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
+        profiles.join(met.hint("merge"), "node").groupBy("node").agg(
+            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+            F.first("long_sketch").alias("long_sketch")),
         "nodes")
-
+    close = stored(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True), "close-pairs")
     # One shuffle of the texts, by the same plan at every size, brings those that met to their nodes.
-    texts = stored(docs.join(nodes.select("node", F.col("first_doc").alias("doc_id")).hint("merge"), "doc_id")
-                   .groupBy("node").agg(F.max("text").alias("text")), "met-texts")
+    paired = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_doc"), "node")
+    texts = stored(docs.join(paired.withColumnRenamed("first_doc", "doc_id").hint("merge"), "doc_id").select("node", "text")
+                   .mapInArrow(_own_texts(words), "node long, text string"), "paired-texts")
+
+    def side(table: DataFrame, name: str, **columns: str) -> DataFrame:
+        return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{new}_{name}") for new, c in columns.items()]).hint("merge")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return stored(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verifier(words, percent), "a long, b long"), "links")
+        sketches = {"size": "n_shingles", "sketch": "long_sketch"}
+        sieved = (pairs.join(side(nodes, "a", **sketches), "a").join(side(nodes, "b", **sketches), "b")
+                  .mapInArrow(_siever(percent), "a long, b long"))
+        return stored(sieved.join(side(texts, "a", text="text"), "a").join(side(texts, "b", text="text"), "b")
+                      .mapInArrow(_verifier(words, percent), "a long, b long").distinct(), "links")
 
-    links = verified(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True))
+    links = verified(close)
     components = connected_components(links)
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = verified(_candidates(shared, grouped, percent, forest=False).join(links, ["a", "b"], "left_anti"))
+    rest = verified(_candidates(shared, grouped, percent, forest=False).join(close, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         components = connected_components(links.union(rest))
 
