@@ -15,8 +15,3 @@ def round_half_even(c: Column | str, scale: int = 1) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     factor = F.lit(float(10**scale))
     return F.rint(c * factor) / factor
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, 0 when the denominator is 0 or null."""
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

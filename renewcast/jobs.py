@@ -427,10 +427,6 @@ def _saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
     return mdl.load_model(_fitted_folder(spark, source_dir) + "/model")
 
 
-def _saved_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sinks.read_table(spark, _fitted_folder(spark, source_dir) + "/split")
-
-
 def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deduplicated 11 model inputs and label of the training table, type coded alphabetically."""
     tr = training_set(spark, source_dir)
@@ -457,10 +453,10 @@ def train_and_evaluate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predictions and class probabilities of the saved model on its own train rows."""
-    model = _saved_model(spark, source_dir)
-    train = _saved_split(spark, source_dir).where(F.col("split") == "train")
-    return mdl.score(model, train, keep=["user_subscription_id", "actual_Y"])
+    """Fit on the train rows of the current tables; returns the model's predictions and class probabilities on them."""
+    folder = _fit(spark, source_dir)
+    train = sinks.read_table(spark, folder + "/split").where(F.col("split") == "train")
+    return mdl.score(mdl.load_model(folder + "/model"), train, keep=["user_subscription_id", "actual_Y"])
 
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,8 +479,8 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Importance of each model input in the saved model, largest first."""
-    rows = mdl.feature_importance(_saved_model(spark, source_dir))
+    """Importance of each model input in a model fitted on the current tables, largest first."""
+    rows = mdl.feature_importance(mdl.load_model(_fit(spark, source_dir) + "/model"))
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.col("importance").desc())
 
 

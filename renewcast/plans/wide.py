@@ -52,7 +52,8 @@ def training_set_by_order(
     facts = training.all_order_facts(tables)
     orders = training.cohort_orders(tables, cohort, facts)
     orders = orders.join(_first_children(tables), "order_id", "left")
-    valid_mean = F.col("valid_rating_sum") / F.when(F.col("valid_rating_count") > 0, F.col("valid_rating_count"))
+    # A term's mean is its average-rating feature, unless no order of the term was rated and the feature is the batch mean.
+    rated = orders.groupBy("user_subscription_id").agg((F.sum("valid_rating_count") > 0).alias("term_rated"))
     delivered = F.col("history_status") == DELIVERED
     diff = micros_between(F.col("created_at"), F.col("expected_time")) / F.lit(float(MINUTE_US))
     last = ords.last_order(orders).select("user_subscription_id", "last_order_sub")
@@ -62,11 +63,12 @@ def training_set_by_order(
         .join(cohort.select("user_subscription_id", "user_id", "start_date", "end_date", "cancelled_at", "fee"), "user_subscription_id")
         .join(lapsed, "user_subscription_id", "left")
         .join(last, "user_subscription_id", "left")
+        .join(rated, "user_subscription_id", "left")
         .join(tables.user_subscriptions.select(F.col("id").alias("user_subscription_id"), "promo_id"), "user_subscription_id", "left")
     )
     wide = wide.withColumns(
         {
-            "rating": feat.fill_rating(F.col("max_raw_rating"), valid_mean),
+            "rating": feat.fill_rating(F.col("max_raw_rating"), F.when(F.col("term_rated"), F.col("avg_rating"))),
             "history_status": F.when(delivered, F.col("history_status")),
             "expected_time": F.when(delivered, F.col("expected_time")),
             "created_at": F.when(delivered, F.col("created_at")),

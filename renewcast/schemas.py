@@ -53,9 +53,6 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# The source database calls the order table ``orders``; it lands as ``meal_orders``.
-SOURCE_NAMES: dict[str, str] = {name: name for name in TABLES} | {"meal_orders": "orders"}
-
 # Order status codes.
 DELIVERED = 5
 DELIVERED_TO_CONCIERGE = 10

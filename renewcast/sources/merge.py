@@ -9,8 +9,11 @@ from renewcast.sources.versions import publish, read_current
 
 
 def merge_by_id(base: DataFrame, changes: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """Base rows without a change, plus the latest change of every changed id (replacing or inserting)."""
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*changes.columns), F.col(version)).alias("_c")).select("_c.*")
+    """Base rows without a change, plus the latest change of every changed id (replacing or inserting).
+
+    A change without a ``version`` counts as older than any with one.
+    """
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*changes.columns), F.struct(version)).alias("_c")).select("_c.*")
     kept = base.join(latest.select(key), key, "left_anti")
     return kept.unionByName(latest.select(*base.columns))
 

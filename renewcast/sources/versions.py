@@ -20,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from renewcast.functions.joins import bounded_broadcast
 from renewcast.sources.sinks import CSV_OPTIONS
 
 LOG = "_versions"
@@ -100,7 +100,8 @@ def read_keyed(spark: SparkSession, base: str, key_names: Sequence[str]) -> Data
     version = parts[len(key_names)].alias(KEYED_VERSION)
     latest = log.select(*[parts[i].alias(k) for i, k in enumerate(key_names)], version)
     latest = latest.groupBy(*key_names).agg(F.max(KEYED_VERSION).alias(KEYED_VERSION))
-    data = spark.read.option("basePath", base).parquet(base)
-    data = data.withColumns({k: F.col(k).cast("string") for k in (*key_names, KEYED_VERSION)})
-    # One row per key; broadcast only while that stays small, else a shuffle join.
-    return data.join(bounded_broadcast(latest), [*key_names, KEYED_VERSION], "left_semi").drop(KEYED_VERSION)
+    reader = spark.read.option("basePath", base)
+    # Keys are declared as text: inferred from folder names, a key such as 007 would turn into a number.
+    names = {*key_names, KEYED_VERSION}
+    schema = StructType([StructField(f.name, StringType()) if f.name in names else f for f in reader.parquet(base).schema])
+    return reader.schema(schema).parquet(base).join(latest, [*key_names, KEYED_VERSION], "left_semi").drop(KEYED_VERSION)

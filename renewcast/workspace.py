@@ -32,7 +32,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if current:
         return current
     configured = setting(spark, "spark.checkpoint.dir")
-    if not configured and sc.master.startswith("local"):
+    if not configured and (sc.master == "local" or sc.master.startswith("local[")):
         configured = tempfile.mkdtemp(prefix="renewcast-")
     if configured:
         sc.setCheckpointDir(configured)
