@@ -63,7 +63,7 @@ def largest_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint, that of the text with its last third replaced from the next document, and how alike they are."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = winnowing.with_next(winnowing.with_fingerprint(docs, "text", "kept"), ["text", "kept"])
+    rows = winnowing.with_next(docs, ["text", "kept"], lambda rows: winnowing.with_fingerprint(rows, "text", "kept"))
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("cut", F.floor(F.col("n_chars") / 3).cast("int"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - F.col("cut")), F.substring("next_text", F.lit(1), F.col("cut")))
     rows = winnowing.with_fingerprint(rows.withColumn("edited", edited).drop("text", "next_text"), "edited", "edited_kept")

@@ -8,9 +8,13 @@ written without spaces count as words of their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from renewcast.llm.storage import stored
+
 GRAM = 5
 WINDOW = 12
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -81,22 +85,20 @@ def next_lower(keys: DataFrame, bits: int = 56) -> DataFrame:
     return rows.join(below, "upper", "left").select("key", F.coalesce("lower", "top").alias("lower"))
 
 
-def with_next(docs: DataFrame, columns: list[str], group_bits: int = 8) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows, group_bits: int = 8) -> DataFrame:
     """Add ``next_<column>`` of the row with the next lower ``doc_id``; after the lowest comes the highest.
 
-    Rows are put in order within small ranges of ids, so no task holds more than a few hundred, and
-    only the first row of each range is looked up by the range above it. Rows without an id are left out.
+    Rows are put in order within small ranges of ids, so no window holds more than a few hundred. The
+    highest row of each range is also lent to the range above it, where it comes last. ``prepare`` adds
+    columns to the rows before they are shuffled, once for each. Rows without an id are left out.
     """
-    rows = docs.filter("doc_id is not null").withColumn("id_range", F.shiftright("doc_id", group_bits))
-    in_order = Window.partitionBy("id_range").orderBy(F.desc("doc_id"), *columns)
-    following = F.lead(F.struct(*columns)).over(in_order)
-    inside = rows.withColumn("following", following)
-    firsts = rows.groupBy("id_range").agg(F.max_by(F.struct(*columns), "doc_id").alias("first_of_next"))
-    ranges = next_lower(rows.select(F.col("id_range").alias("key")).distinct())
-    highest = rows.agg(F.max("id_range")).first()[0]
-    ranges = ranges.select(F.col("key").alias("id_range"), F.coalesce("lower", F.lit(highest)).alias("next_range"))
-    looked_up = ranges.join(firsts.withColumnRenamed("id_range", "next_range").hint("merge"), "next_range").drop("next_range")
-    edges = inside.filter("following is null").join(looked_up.hint("merge"), "id_range").withColumn("following", F.col("first_of_next"))
-    return (inside.filter("following is not null").select(*docs.columns, "following")
-            .union(edges.select(*docs.columns, "following"))
-            .select(*docs.columns, *[F.col(f"following.{c}").alias(f"next_{c}") for c in columns]))
+    rows = docs.filter("doc_id is not null")
+    id_range = F.shiftright("doc_id", group_bits)
+    tops = stored(rows.groupBy(id_range.alias("key")).agg(F.max("doc_id").alias("doc_id")), "id-ranges")
+    highest = tops.agg(F.max("key")).first()[0]
+    borrowers = next_lower(tops.select("key")).select(F.col("key").alias("id_range"), F.coalesce("lower", F.lit(highest)).alias("key"))
+    lent = stored(tops.join(borrowers, "key").select("doc_id", "id_range"), "lent-ids")
+    grouped = prepare(rows.withColumns({"id_range": id_range, "lent": F.lit(False)})
+                      .unionByName(rows.join(lent, "doc_id").withColumn("lent", F.lit(True))))
+    in_order = Window.partitionBy("id_range").orderBy("lent", F.desc("doc_id"), *columns)
+    return grouped.withColumns({f"next_{c}": F.lead(c).over(in_order) for c in columns}).filter("not lent").drop("id_range", "lent")
