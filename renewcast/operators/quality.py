@@ -1,8 +1,9 @@
 """Input quality: what the daily jobs silently drop or repeat.
 
-Each table is scanned by one aggregate for its row-level checks; reference
-checks use a left join to the referenced key table (whose keys are made
-distinct first, so the join cannot multiply rows) and count the misses.
+Each table is scanned by one aggregate for its row-level checks. Reference
+checks first count the rows per key, so a key held by a large share of the rows
+is one row in the join that follows, then left-join the referenced keys (made
+distinct, so the join cannot multiply rows) and add up the misses.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ def _with_reference(df: DataFrame, column: str, keys: DataFrame, key: str, flag:
     return df.join(marks, df[column] == marks["_ref_key"], "left").drop("_ref_key")
 
 
-def _checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    aggs = [F.count("*").alias("rows")] + [F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()]
+def _checks(table: str, df: DataFrame, checks: dict[str, Column], times: Column | int = 1) -> DataFrame:
+    """Rows of ``df``, each standing for ``times`` source rows, and how many of them each check flags."""
+    flags = {"rows": F.lit(True), **checks}
+    aggs = [F.coalesce(F.sum(F.when(c, times)), F.lit(0)).cast("bigint").alias(n) for n, c in flags.items()]
     row = df.agg(*aggs)
     names = ["rows", *checks]
     stacked = F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n))])
@@ -40,9 +43,10 @@ def input_quality_report(tables: SourceTables) -> DataFrame:
     us, orders = tables.user_subscriptions, tables.meal_orders
     parts: list[DataFrame] = [_checks("subscriptions", tables.subscriptions, {})]
 
-    # Term ids are unique, so this left join keeps one row per order.
+    # Term ids are unique, so this left join keeps one row per term and delivery time.
+    per_time = orders.groupBy("user_subscription_id", "schedule_on").agg(F.count("*").alias("n"))
     terms = us.select(F.col("id").alias("_tid"), F.col("start_date").alias("_ts"), F.col("end_date").alias("_te"))
-    o = orders.join(terms, orders["user_subscription_id"] == terms["_tid"], "left")
+    o = per_time.join(terms, per_time["user_subscription_id"] == terms["_tid"], "left")
     parts.append(
         _checks(
             "meal_orders",
@@ -52,6 +56,7 @@ def input_quality_report(tables: SourceTables) -> DataFrame:
                 "orphan_subscription": F.col("user_subscription_id").isNotNull() & F.col("_tid").isNull(),
                 "outside_term": (F.col("schedule_on") < F.col("_ts")) | (F.col("schedule_on") > F.col("_te")),
             },
+            F.col("n"),
         )
     )
     u = _with_reference(us, "subscription_id", tables.subscriptions, "id", "_plan")
@@ -69,11 +74,13 @@ def input_quality_report(tables: SourceTables) -> DataFrame:
         )
     )
     for name in ("order_details", "order_histories", "order_issue", "meal_ratings"):
-        child = _with_reference(getattr(tables, name), "order_id", orders, "id", "_order")
+        rated = ["rating"] if name == "meal_ratings" else []
+        per_order = getattr(tables, name).groupBy("order_id", *rated).agg(F.count("*").alias("n"))
+        child = _with_reference(per_order, "order_id", orders, "id", "_order")
         checks = {"orphan_order": F.col("_order").isNull()}
-        if name == "meal_ratings":
+        if rated:
             checks["unrated"] = F.col("rating").isNull() | (F.col("rating") == F.lit(UNRATED))
-        parts.append(_checks(name, child, checks))
+        parts.append(_checks(name, child, checks, F.col("n")))
     for name, df in tables.as_dict().items():
         parts.append(_duplicates(name, df))
     out = parts[0]
