@@ -97,7 +97,7 @@ def renewals_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 def _cohort_orders(t: SourceTables, **children: DataFrame) -> DataFrame:
     terms = training.cohort(t)
     facts = ords.order_facts(**children) if children else None
-    return training.cohort_orders(t, terms, facts)
+    return training.cohort_orders(training.cohort_period(t), terms, facts)
 
 
 def orders_in_term(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def last_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohort_days(t: SourceTables, **children: DataFrame) -> DataFrame:
-    return training.cohort_days(t, training.cohort(t), ords.order_facts(**children))
+    return training.cohort_days(training.cohort_period(t), training.cohort(t), ords.order_facts(**children))
 
 
 def _training_features(t: SourceTables, **children: DataFrame) -> DataFrame:
@@ -233,11 +233,13 @@ def quick_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dated_orders(t: SourceTables, as_of: str = AS_OF) -> DataFrame:
-    return ords.orders_to_date(scoring.scored_terms(t, as_of), ords.order_rows(t.meal_orders), ts(as_of))
+    orders = ords.order_rows(scoring.scoring_period(t, as_of, as_of).meal_orders)
+    return ords.orders_to_date(scoring.scored_terms(t, as_of), orders, ts(as_of))
 
 
 def _dated_activity(t: SourceTables, as_of: str = AS_OF, **children: DataFrame) -> DataFrame:
-    return scoring.scoring_activity(scoring.scored_terms(t, as_of), t, ts(as_of), facts=ords.order_facts(**children))
+    terms, recent = scoring.scored_terms(t, as_of), scoring.scoring_period(t, as_of, as_of)
+    return scoring.scoring_activity(terms, recent, ts(as_of), facts=ords.order_facts(**children))
 
 
 def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,9 +251,7 @@ def orders_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scoring_features(t: SourceTables, **children: DataFrame) -> DataFrame:
-    facts = ords.order_facts(**children)
-    activity = scoring.scoring_activity(scoring.scored_terms(t, AS_OF), t, ts(AS_OF), facts=facts)
-    return feat.scoring_features(activity, ts(AS_OF), meal_ratings=t.meal_ratings)
+    return feat.scoring_features(_dated_activity(t, **children), ts(AS_OF), meal_ratings=t.meal_ratings)
 
 
 def last_order_features_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,6 +61,17 @@ def dated_terms(tables: SourceTables, first: str, last: str, profile: ScoringPro
     return life.scoring_labels(active, F.col("as_of"), profile, keys)
 
 
+def scoring_period(
+    tables: SourceTables, first: str | Column, last: str | Column, profile: ScoringProfile = SCORING
+) -> SourceTables:
+    """``tables`` with only the orders that terms scored from ``first`` to ``last`` can hold.
+
+    A scored term still runs on its scoring date and lasts under ``max_term_days + 1`` days, so it
+    has no earlier orders.
+    """
+    return tables.scheduled(_lit(first) - F.make_dt_interval(F.lit(profile.max_term_days + 1)), _lit(last))
+
+
 def scoring_activity(
     terms: DataFrame, tables: SourceTables, as_of: Column, keys: tuple[str, ...] = (),
     profile: ScoringProfile = SCORING, facts: DataFrame | None = None,
@@ -92,7 +103,7 @@ def scoring_set(
     """Features of active plan terms as of ``as_of``, rounded, one row per distinct last-order pairing."""
     terms = scored_terms(tables, as_of, now, profile)
     facts = all_order_facts(tables)
-    activity = scoring_activity(terms, tables, _lit(as_of), profile=profile, facts=facts)
+    activity = scoring_activity(terms, scoring_period(tables, as_of, as_of, profile), _lit(as_of), profile=profile, facts=facts)
     return round_scoring(feat.scoring_features(activity, _lit(as_of), meal_ratings=tables.meal_ratings))
 
 
@@ -103,6 +114,6 @@ def scoring_set_backfill(
     keys = ("as_of",)
     terms = dated_terms(tables, first, last, profile)
     facts = all_order_facts(tables)
-    activity = scoring_activity(terms, tables, F.col("as_of"), keys, profile, facts)
+    activity = scoring_activity(terms, scoring_period(tables, first, last, profile), F.col("as_of"), keys, profile, facts)
     out = round_scoring(feat.scoring_features(activity, F.col("as_of"), keys, meal_ratings=tables.meal_ratings), keys)
     return out.withColumn("as_of", F.to_date("as_of"))

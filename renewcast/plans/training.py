@@ -46,6 +46,16 @@ def cohort(
     return life.training_cohort(labels, _lit(lo), _lit(hi), profile)
 
 
+def cohort_period(
+    tables: SourceTables, lo: str | Column = DEFAULT_LO, hi: str | Column = DEFAULT_HI, profile: TrainingProfile = TRAINING
+) -> SourceTables:
+    """``tables`` with only the orders that terms starting from ``lo`` to ``hi`` can hold.
+
+    A cohort term lasts under ``max_term_days + 1`` days, so later orders belong to none.
+    """
+    return tables.scheduled(_lit(lo), _lit(hi) + F.make_dt_interval(F.lit(profile.max_term_days + 1)))
+
+
 def cohort_orders(tables: SourceTables, cohort_terms: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """In-term orders of the cohort, each with its per-order facts."""
     orders = ords.order_rows(tables.meal_orders) if facts is None else ords.orders_with_facts(tables.meal_orders, facts)
@@ -70,6 +80,7 @@ def training_activity(
     profile: TrainingProfile = TRAINING,
 ) -> DataFrame:
     terms = cohort(tables, lo, hi, now, profile)
+    tables = cohort_period(tables, lo, hi, profile)
     return feat.term_activity(cohort_days(tables, terms, all_order_facts(tables), profile))
 
 
@@ -114,5 +125,6 @@ def training_set_rolling(
     keys = ("cohort_month",)
     labels = life.subscription_labels(tables.user_subscriptions, tables.subscriptions, _lit(now), profile)
     terms = monthly_cohorts(labels, first_month, last_month, profile)
+    tables = cohort_period(tables, first_month, F.last_day(F.lit(last_month).cast("date")).cast("timestamp_ntz"), profile)
     activity = feat.term_activity(cohort_days(tables, terms, all_order_facts(tables), profile), keys)
     return assemble(feat.training_features(activity, keys), keys)

@@ -50,7 +50,7 @@ def training_set_by_order(
     )
     cohort = training.cohort(tables, lo, hi, now)
     facts = training.all_order_facts(tables)
-    orders = training.cohort_orders(tables, cohort, facts)
+    orders = training.cohort_orders(training.cohort_period(tables, lo, hi), cohort, facts)
     orders = orders.join(_first_children(tables), "order_id", "left")
     # A term's mean is its average-rating feature, unless no order of the term was rated and the feature is the batch mean.
     rated = orders.groupBy("user_subscription_id").agg((F.sum("valid_rating_count") > 0).alias("term_rated"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.schemas import SCHEMAS
@@ -39,5 +39,9 @@ class SourceTables:
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "SourceTables":
         return cls(**{name: read_table(spark, root, name, fmt) for name in SCHEMAS})
 
+    def scheduled(self, first: Column, last: Column) -> "SourceTables":
+        """The same tables with only the orders scheduled between two literal times, a filter that reaches the scan."""
+        return replace(self, meal_orders=self.meal_orders.where(F.col("schedule_on").between(first, last)))
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SCHEMAS}
