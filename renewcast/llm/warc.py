@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROLL_BYTES = 64 << 20
-# Page ids per shard, as a power of two; larger tables get larger shards, about a thousand in all.
+# Page ids per shard, as powers of two. Small tables get small shards, so that many tasks share them; from the
+# largest shard on, a table gets more shards instead, so a task's work stays bounded.
 LEAST_SHARD_BITS = 8
+MOST_SHARD_BITS = 16
 DATE = "2024-01-01T00:00:00Z"
 MANIFEST = "file string, records long, bytes long"
 
@@ -92,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     without an id are left out.
     """
     pages = pages.select("page_id", "url", "html").filter("page_id is not null")
-    shard_bits = max(LEAST_SHARD_BITS, pages.count().bit_length() - 10)
+    shard_bits = min(MOST_SHARD_BITS, max(LEAST_SHARD_BITS, pages.count().bit_length() - 10))
     payloads = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
     stored_at = payloads.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
     revisits = payloads.join(stored_at.filter("pages > 1"), "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
