@@ -8,6 +8,8 @@ suffixes is sorted first, and the order of the others is induced from it:
    smallest, the leftmost of equals. Equal strings mark the same place, so it is enough to sort
    the marked suffixes: a string can only repeat where its mark does.
 2. All strings with one mark lie side by side. Where that whole stretch repeats, all of them do.
+   A mark found twice by one task is known to repeat. The task sends one row to where the mark is
+   looked up and spreads the others, so a passage that much of the corpus shares fills no single task.
 3. Only at the ends of repeats do stretches with equal marks differ. There the strings
    themselves are sorted, one for each place.
 
@@ -29,6 +31,8 @@ from renewcast.llm.words import mix, shared_rows, text_chunks
 
 LENGTH = 400
 SEED = 250
+# Parts over which the rows of a frequent mark are spread.
+PARTS = 1024
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -88,15 +92,29 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, seed: int) ->
     return {"text": text, "first": first - offsets[text], "last": last - offsets[text], "mark": seeds[mark].view(np.int64), "stretch": stretch.view(np.int64)}
 
 
+STRETCH_COLUMNS = ("mark", "stretch", "text_key", "first", "last", "part")
+
+
 def _find_stretches(length: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The stretches of each text, with a ``part``: 0 where this task saw the mark once, 1 for the row that
+    stands for a mark seen more often, and from 2 on for the other rows of such a mark."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = np.empty(0, np.int64)
         for batch in batches:
+            _, distinct = np.unique(batch.column("text_key").to_numpy(), return_index=True)
+            batch = batch.take(pa.array(np.sort(distinct)))
             keys = batch.column("text_key").to_numpy()
             for row, data, offsets in text_chunks(batch.column("text"), 1 << 20):
                 found = stretches(data, offsets, length, seed)
+                text_key, mark = keys[row + found["text"]], found["mark"]
+                marks, first, number, count = np.unique(mark, return_index=True, return_inverse=True, return_counts=True)
+                known = np.isin(marks, frequent, assume_unique=True)
+                part = np.where((known | (count > 1))[number], 2 + text_key % PARTS, 0)
+                new = (count > 1) & ~known
+                part[first[new]] = 1
+                frequent = np.concatenate([frequent, marks[new]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (found["mark"], found["stretch"], keys[row + found["text"]], found["first"], found["last"])],
-                    names=["mark", "stretch", "text_key", "first", "last"])
+                    [pa.array(x) for x in (mark, found["stretch"], text_key, found["first"], found["last"], part)], names=list(STRETCH_COLUMNS))
     return find
 
 
@@ -124,10 +142,12 @@ def _list_strings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """Repeated ranges of each distinct text: text_key (its hash) and ``ranges`` of bytes, which may overlap."""
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").filter(F.octet_length("text") >= length)
+    schema = ", ".join(f"{c} long" for c in STRETCH_COLUMNS)
+    # Rows of part 0 and 1 meet at their mark; the others are known to repeat.
     marked = stored(
-        texts.mapInArrow(_find_stretches(length, seed), "mark long, stretch long, text_key long, first long, last long")
-        .repartition("mark").sortWithinPartitions("mark", "stretch", "text_key", "first")
-        .mapInArrow(shared_rows("mark", "stretch", "text_key", "first", "last"), "mark long, stretch long, text_key long, first long, last long"),
+        texts.mapInArrow(_find_stretches(length, seed), schema)
+        .repartition("mark", F.greatest("part", F.lit(1))).sortWithinPartitions(*STRETCH_COLUMNS)
+        .mapInArrow(shared_rows(*STRETCH_COLUMNS, proven="part"), schema).drop("part"),
         "shared-marks")
     kinds = stored(marked.groupBy("mark", "stretch").agg(F.count("*").alias("places"), F.min(F.struct("text_key", "first", "last")).alias("at")), "stretches")
     whole = marked.join(kinds.filter("places > 1").select("mark", "stretch"), ["mark", "stretch"]).select(

@@ -114,9 +114,10 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def shared_rows(*columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def shared_rows(*columns: str, proven: str | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For rows of whole numbers sorted by ``columns``: the distinct rows whose first column also occurs in another one.
 
+    Rows with a positive number in the column ``proven`` are known to have such a partner elsewhere and always stay.
     Holds one batch at a time, however many rows share a value.
     """
     def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +139,8 @@ def shared_rows(*columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             keep[1:] |= same
             keep[:-1] |= same
             keep[0] |= joined
+            if proven:
+                keep |= rows[columns.index(proven)] > 0
             joined = bool(keep[-1])
             yield out(keep[:-1])
             rows = rows[:, -1:]
