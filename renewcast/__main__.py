@@ -2,7 +2,8 @@
 
     spark-submit -m renewcast daily --source s3a://.../raw --archive s3a://.../archive \\
         --run-id scheduled__2022-01-01T15:00:00 --date 2022-01-01
-    python -m renewcast job risk_report --source /data/raw --out /data/out/risk_report
+    python -m renewcast job risk_report --source /data/raw --out /data/out/risk_report --date 2021-06-15
+    python -m renewcast job training_set --source /data/raw --out /data/out/training --start-date 2021-01-01
 
 Spark's web UI stays off unless ``--ui`` is given before the command.
 
@@ -13,7 +14,9 @@ Session settings (master, memory, ``spark.checkpoint.dir``) come from
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +24,24 @@ from renewcast import jobs
 from renewcast.plans.daily_run import daily_retention_run
 from renewcast.sources.sinks import write_table
 from renewcast.sources.tables import SourceTables
-from renewcast.tuning import apply_defaults
+from renewcast.tuning import apply_defaults, folder_bytes
+
+# What each date option sets: the first of these parameters that the job has.
+DATE_OPTIONS = {"date": ("as_of", "run_date", "now"), "start_date": ("lo", "first"), "end_date": ("hi", "last")}
+
+
+def date_arguments(job: Callable, given: dict[str, str | None]) -> dict[str, str]:
+    """The job's arguments for the date options that were given; fails on an option that the job has no use for."""
+    accepted = inspect.signature(job).parameters
+    found = {}
+    for option, value in given.items():
+        if value is None:
+            continue
+        names = [name for name in DATE_OPTIONS[option] if name in accepted]
+        if not names:
+            raise ValueError(f"{job.__name__} takes no --{option.replace('_', '-')}")
+        found[names[0]] = value
+    return found
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -39,13 +59,19 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("name")
     one.add_argument("--source", required=True)
     one.add_argument("--out", required=True)
+    one.add_argument("--date", help="scoring or run date, YYYY-MM-DD")
+    one.add_argument("--start-date", help="first date of the job's period, YYYY-MM-DD")
+    one.add_argument("--end-date", help="last date of the job's period, YYYY-MM-DD")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
+    if args.command == "job":
+        job = getattr(jobs, args.name)
+        dates = date_arguments(job, {option: getattr(args, option) for option in DATE_OPTIONS})
 
     logging.basicConfig(level=logging.INFO)
     builder = SparkSession.builder.appName(f"renewcast-{args.command}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    apply_defaults(spark)
+    apply_defaults(spark, folder_bytes(spark, args.source))
     if args.command == "daily":
         report = daily_retention_run(
             spark, SourceTables.load(spark, args.source), args.archive, args.run_id, args.date, args.region,
@@ -53,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         logging.info("report rows: %d", report.count())
     else:
-        write_table(getattr(jobs, args.name)(spark, args.source), args.out)
+        write_table(job(spark, args.source, **dates), args.out)
 
 
 if __name__ == "__main__":

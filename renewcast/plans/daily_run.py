@@ -7,7 +7,8 @@ are written, logs the attempt as complete. Readers take the run's latest
 complete attempt, so a stopped run restarted with the same run id and date
 ends with one complete set of outputs, never a mix of two attempts, and no
 earlier attempt's files are removed. Scoring starts only after the model is
-saved, and reads the model back from its folder.
+saved, and reads the model back from its folder. The landed CSV copy is an output
+only: features come from the source tables, which Spark can read in parallel.
 """
 
 from __future__ import annotations
@@ -57,16 +58,15 @@ def daily_retention_run(
     attempt = new_version()
     root = attempt_folder(archive, region, run_id, attempt)
     landing.export_tables(tables, root + "/raw")
-    landed = landing.read_landed(spark, root + "/raw")
 
-    sinks.write_table(training.training_set(landed, lo, hi, run_date), root + "/training")
+    sinks.write_table(training.training_set(tables, lo, hi, run_date), root + "/training")
     fitted = modeling.train_and_evaluate(sinks.read_table(spark, root + "/training"), seed)
     mdl.save_model(fitted.model, root + "/model")
     sinks.write_table(fitted.metrics, root + "/metrics")
     modeling.log_metrics(fitted.metrics, f"run {run_id}")
 
     model = mdl.load_model(root + "/model")
-    batch = scoring.scoring_set(landed, run_date, run_date)
+    batch = scoring.scoring_set(tables, run_date, run_date)
     report = reporting.risk_report(model, batch, run_date, run_date)
     sinks.write_table(report, root + "/report_table")
     sinks.write_csv_report(sinks.read_table(spark, root + "/report_table"), root + "/report")

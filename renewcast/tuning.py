@@ -13,6 +13,12 @@ from pyspark.sql import SparkSession
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files in ``folder``, in whichever store Spark reads it from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def recommended(input_bytes: int | None = None) -> dict[str, str]:
     """Settings for a run over roughly ``input_bytes`` of compressed source tables."""
     settings = {
