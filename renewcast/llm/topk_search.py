@@ -41,6 +41,16 @@ def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ candidates.astype(np.int64).T
 
 
+def coordinate_range(direction: float, cosine: float) -> tuple[float, float]:
+    """Least and largest coordinate of any unit vector that reaches ``cosine`` with one whose coordinate is ``direction``.
+
+    Where the axis itself reaches the cosine, so does a vector along it, and the range goes up to 1 or down to -1.
+    """
+    middle = direction * cosine
+    spread = np.sqrt(max(0.0, (1 - direction ** 2) * (1 - min(cosine, 1.0) ** 2)))
+    return -1.0 if -direction >= cosine else middle - spread, 1.0 if direction >= cosine else middle + spread
+
+
 def search_group(queries: pd.DataFrame, group: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best ``k`` candidates of one length group for each query of one block."""
     none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
@@ -62,9 +72,8 @@ def search_group(queries: pd.DataFrame, group: pd.DataFrame, k: int) -> pd.DataF
             direction = asked[row] / length
             passed = np.ones(len(ids), bool)
             for at in np.argsort(-np.abs(direction))[:FOCUS]:
-                middle = direction[at] * cosine
-                spread = np.sqrt(max(0.0, (1 - direction[at] ** 2) * (1 - min(cosine, 1.0) ** 2))) + 1e-6
-                passed &= np.abs(unit[:, at] - middle) <= spread
+                low, high = coordinate_range(direction[at], cosine)
+                passed &= (unit[:, at] >= low - 1e-6) & (unit[:, at] <= high + 1e-6)
             chosen = np.flatnonzero(passed)
         else:
             long_enough = len(ids) if needed <= 0 else int(np.searchsorted(-lengths, -needed / length * (1 - SLACK), "right"))
