@@ -1,7 +1,7 @@
 """Mixing document sources to target weights by iterative proportional fitting (raking).
 
 The corpus is summed into cells of source, language and topic. Raking scales the cells'
-token weights until every marginal meets its target, and each document is then sampled
+token weights, within bounds, until every marginal meets its target, and each document is then sampled
 with the probability that its cell's weight gives. A value holding less than a set share of
 the tokens joins the class ``other``, so the number of cells is bounded by that share
 whatever the number of sources; all documents take part.
@@ -79,28 +79,67 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.mapInArrow(annotate, StructType([*rows.schema.fields, StructField("tokens", LongType()), StructField("topic", StringType())]))
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+def margin_sums(weights: np.ndarray, axis: int) -> np.ndarray:
+    return weights.sum(tuple(k for k in range(weights.ndim) if k != axis))
+
+
+def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9,
+         least: np.ndarray | float = 0.0, most: float = np.inf) -> np.ndarray:
     """Scale an array of cell weights until the sums along each axis match that axis's target shares.
 
     Cells without weight stay empty. Targets of values without any weight are shared out
-    among the others. Where the empty cells make the targets contradict each other, the last
-    round's weights are returned, which meet the last axis's targets.
+    among the others. No cell's share is scaled by less than ``least`` or more than ``most``. Where
+    the bounds or the empty cells make the targets contradict each other, the last round's weights
+    are returned, which keep to the bounds.
     """
-    fitted = weights / max(weights.sum(), 1e-300)
+    shares = weights / max(weights.sum(), 1e-300)
+    fitted, lowest, highest = shares, shares * least, shares * min(most, 1e300)
     for _ in range(rounds):
         worst = 0.0
         for axis, target in enumerate(targets):
-            sums = fitted.sum(tuple(k for k in range(fitted.ndim) if k != axis))
+            sums = margin_sums(fitted, axis)
             wanted = np.where(sums > 0, target, 0)
             wanted = wanted / max(wanted.sum(), 1e-300)
             factor = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
             worst = max(worst, float(np.abs(wanted - sums).max(initial=0)))
-            fitted = fitted * factor.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)])
+            fitted = np.clip(fitted * factor.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)]), lowest, highest)
         if worst < tolerance:
             break
     return fitted
 
 
+def keep_rates(weights: np.ndarray, targets: list[np.ndarray], decisive: list[np.ndarray], min_share: float,
+               tolerance: float = 0.01) -> np.ndarray:
+    """Each cell's sampling rate, at most 1, that brings the margins to the target shares.
+
+    The largest factor of any cell sets the rate of all others, so a few documents in an unusual
+    cell could cost most of the corpus. Factors are therefore bounded. The bound is at least what the
+    most wanted ``decisive`` value needs. It grows while that brings the margins closer to their
+    targets by more than ``tolerance``, up to what independent margins or cells with ``min_share`` of
+    the weight need. Smaller cells give what they can within it.
+    """
+    shares = [margin_sums(weights, k) / max(weights.sum(), 1e-300) for k in range(weights.ndim)]
+    needs = [np.divide(t, s, out=np.zeros_like(s), where=s > 0) for t, s in zip(targets, shares)]
+    least = np.ones(weights.shape)
+    for axis, need in enumerate(needs):
+        least = least * np.minimum(need, 1).reshape([-1 if k == axis else 1 for k in range(weights.ndim)])
+
+    def factors(fitted: np.ndarray) -> np.ndarray:
+        return np.divide(fitted * weights.sum(), weights, out=np.zeros_like(fitted), where=weights > 0)
+
+    def miss(fitted: np.ndarray) -> float:
+        total = max(fitted.sum(), 1e-300)
+        return max(float(np.abs(margin_sums(fitted, k) / total - t).max(initial=0)) for k, t in enumerate(targets))
+
+    largest = [max(1.0, float(need[d].max(initial=0))) for need, d in zip(needs, decisive)]
+    large = factors(rake(weights, targets))[weights >= min_share * weights.sum()]
+    bounds = np.geomspace(max(largest), max(float(np.prod(largest)), float(large.max(initial=0))), 12)
+    fits = [rake(weights, targets, least=least, most=bound) for bound in bounds]
+    closest = min(map(miss, fits))
+    rate = factors(next(f for f in fits if miss(f) <= closest + tolerance))
+    return rate / max(rate.max(initial=0), 1e-300)
+
+
 def tempered(shares: np.ndarray, power: float) -> np.ndarray:
     """Shares evened out by an exponent under 1: large values lose weight to small ones."""
     raised = np.where(shares > 0, shares, 0) ** power * (shares > 0)
@@ -113,7 +152,9 @@ def sampling_rates(docs: DataFrame, targets: dict[str, dict[str, float]] | None
 
     ``docs`` has source, lang, topic and tokens. ``targets`` gives shares by margin and value; a
     margin not given takes its present shares, evened out by ``power``. The probabilities are as
-    large as the targets allow: the most wanted cell is kept whole. Nulls are a value of their own.
+    large as the targets allow: the most wanted cell is kept whole. Cells with hardly any tokens don't
+    lower the others' probabilities; where only they could meet a target, it is met as nearly as the rest
+    allows. Nulls are a value of their own.
     """
     value = {m: F.coalesce(F.col(m).cast("string"), F.lit("")) for m in MARGINS}
     # One pass over the documents; the classes and cells are then sums over this small table.
@@ -131,14 +172,13 @@ def sampling_rates(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     at = [tuple(classes[m].index(r[m]) for m in MARGINS) for r in cells]
     for place, r in zip(at, cells):
         weights[place] = r["tokens"]
-    wanted = []
+    wanted, decisive = [], []
     for axis, margin in enumerate(MARGINS):
-        shares = weights.sum(tuple(k for k in range(3) if k != axis)) / max(weights.sum(), 1)
+        shares = margin_sums(weights, axis) / max(weights.sum(), 1)
         given = (targets or {}).get(margin)
         wanted.append(np.array([given.get(c, 0.0) for c in classes[margin]]) if given else tempered(shares, power))
-    fitted = rake(weights, wanted)
-    rate = np.divide(fitted, weights, out=np.zeros_like(fitted), where=weights > 0)
-    rate = rate / max(rate.max(initial=0), 1e-300)
+        decisive.append((shares >= min_share) | np.array([c in (given or {}) for c in classes[margin]]))
+    rate = keep_rates(weights, wanted, decisive, min_share)
 
     spark = docs.sparkSession
     names = [f"{m}_class" for m in MARGINS]
