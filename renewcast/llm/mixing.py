@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from renewcast.llm.storage import set_aside, stored
 from renewcast.llm.words import ascii_lower, find_words, text_chunks, word_hashes
@@ -23,6 +23,8 @@ from renewcast.llm.words import ascii_lower, find_words, text_chunks, word_hashe
 MARGINS = ("source", "lang", "topic")
 OTHER = "other"
 PROFILE_BUCKETS = 512
+PROFILE_STEPS = 65_535
+DRAWS = 1 << 40
 
 
 def word_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,45 +40,96 @@ def word_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield counts, profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-12)
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, max_texts: int = 2_000, rounds: int = 20) -> np.ndarray:
-    """Topic centres by spherical k-means over the word profiles of at most ``max_texts`` documents, chosen by a hash of their id."""
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_profiles(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``tokens`` (its words, at least 1) and ``profile``, its word profile in whole steps of 1 / PROFILE_STEPS."""
+    rows = docs.select(*[c for c in docs.columns if c not in ("tokens", "profile")])
+
+    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, profile in word_profiles(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([pa.array(profile.astype(np.float32).tolist(), pa.list_(pa.float32()))], names=["profile"])
-
-    ids = docs.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    rows = np.array([r.profile for r in sample.select("text").mapInArrow(profiles, "profile array<float>").collect()], float)
-    rows = rows.reshape(-1, PROFILE_BUCKETS)
-    rows = rows[np.lexsort(rows.T[:3])]
-    if not len(rows):
-        return np.zeros((1, PROFILE_BUCKETS))
-    centres = rows[:1]
-    while len(centres) < min(topics, len(rows)):  # the next centre is the profile farthest from all others
-        centres = np.vstack([centres, rows[np.argmin((rows @ centres.T).max(1))]])
+            tokens, profiles = [np.empty(0, np.int64)], []
+            for counts, profile in word_profiles(batch.column("text")):
+                tokens.append(np.maximum(counts, 1))
+                profiles += [row.tobytes() for row in np.rint(profile * PROFILE_STEPS).astype(np.uint16)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(tokens)), pa.array(profiles, pa.binary())],
+                                             names=[*batch.schema.names, "tokens", "profile"])
+
+    return rows.mapInArrow(annotate, StructType([*rows.schema.fields, StructField("tokens", LongType()), StructField("profile", BinaryType())]))
+
+
+def _unpacked(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), np.uint16).reshape(-1, PROFILE_BUCKETS)
+
+
+def _likeness(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return profiles.astype(np.float32) @ (centres.T / PROFILE_STEPS).astype(np.float32)
+
+
+def first_centres(profiles: DataFrame, topics: int) -> np.ndarray:
+    """Profiles of up to ``topics`` documents, each drawn from all with a chance that grows with its distance from those before."""
+    centres = np.zeros((0, PROFILE_BUCKETS))
+    for turn in range(topics):
+        def draw(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            best: list[tuple[float, bytes]] = []
+            for batch in batches:
+                rows = _unpacked(batch.column("profile"))
+                distance = 1 - _likeness(rows, centres).max(1, initial=0)
+                chance = (batch.column("draw").to_numpy().astype(float) + 1) / (DRAWS + 1)
+                late = np.where((distance > 1e-3) & rows.any(1), -np.log(chance) / np.maximum(distance, 1e-3), np.inf)
+                if len(rows) and np.isfinite(late.min()):
+                    best = [min([*best, *((late.min(), rows[n].tobytes()) for n in np.flatnonzero(late == late.min()))])]
+            yield pa.RecordBatch.from_arrays([pa.array([b[0] for b in best], pa.float64()), pa.array([b[1] for b in best], pa.binary())],
+                                             names=["late", "profile"])
+
+        drawn = profiles.select("profile", F.pmod(F.xxhash64("profile", F.lit(turn)), F.lit(DRAWS)).alias("draw"))
+        first = drawn.mapInArrow(draw, "late double, profile binary").orderBy("late", "profile").first()
+        if first is None:
+            break
+        centre = np.frombuffer(bytes(first["profile"]), np.uint16).astype(float)
+        centres = np.vstack([centres, centre / np.linalg.norm(centre)])
+    return centres if len(centres) else np.zeros((1, PROFILE_BUCKETS))
+
+
+def fit_topics(profiles: DataFrame, topics: int = 8, rounds: int = 20) -> np.ndarray:
+    """Topic centres by spherical k-means over the ``profile`` of every row.
+
+    Each round reads all rows; only the sums per centre come back. They are whole numbers, so the
+    order in which tasks finish doesn't change them.
+    """
+    centres = first_centres(profiles, topics)
     for _ in range(rounds):
-        nearest = (rows @ centres.T).argmax(1)
-        sums = np.array([rows[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                rows = _unpacked(batch.column("profile"))
+                nearest = _likeness(rows, centres).argmax(1)
+                for k in range(len(centres)):
+                    sums[k] += rows[nearest == k].sum(0, dtype=np.int64)
+            places = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(sums.ravel()[places])], names=["place", "amount"])
+
+        summed = profiles.select("profile").mapInArrow(add, "place long, amount long").groupBy("place").agg(F.sum("amount").alias("amount")).toPandas()
+        sums = np.zeros(centres.size)
+        sums[summed["place"].to_numpy(np.int64)] = summed["amount"].to_numpy(float)
+        sums = sums.reshape(centres.shape)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(length > 0, sums / np.maximum(length, 1), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 
-def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``docs`` with ``tokens`` (its words, at least 1) and ``topic`` (the nearest centre)."""
-    rows = docs.select(*[c for c in docs.columns if c not in ("tokens", "topic")])
+def with_topics(profiled: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``profiled`` with ``topic``, the centre nearest to its ``profile``, in place of the profile."""
+    kept = [c for c in profiled.columns if c not in ("profile", "topic")]
+    rows = profiled.select(*kept, "profile")
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, topics = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for count, profile in word_profiles(batch.column("text")):
-                counts.append(np.maximum(count, 1))
-                topics.append((profile @ centres.T).argmax(1))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate(counts)), pa.array([f"topic-{t}" for t in np.concatenate(topics)], pa.string())],
-                names=[*batch.schema.names, "tokens", "topic"])
+            nearest = _likeness(_unpacked(batch.column("profile")), centres).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f"topic-{t}" for t in nearest], pa.string())], names=[*kept, "topic"])
 
-    return rows.mapInArrow(annotate, StructType([*rows.schema.fields, StructField("tokens", LongType()), StructField("topic", StringType())]))
+    return rows.mapInArrow(annotate, StructType([*rows.schema.fields[:-1], StructField("topic", StringType())]))
 
 
 def margin_sums(weights: np.ndarray, axis: int) -> np.ndarray:
@@ -197,6 +250,7 @@ def sampled(seed: int = 1) -> F.Column:
 
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.85, seed: int = 1) -> DataFrame:
     """The sampled rows of ``docs``, columns unchanged."""
-    rows = set_aside(docs, "tokens", "topic", "keep_probability", *[f"{m}_class" for m in MARGINS])
-    rated = sampling_rates(with_topics(rows, fit_topics(rows)), targets, power)
+    rows = set_aside(docs, "tokens", "profile", "topic", "keep_probability", *[f"{m}_class" for m in MARGINS])
+    profiled = stored(with_profiles(rows), "word-profiles")
+    rated = sampling_rates(with_topics(profiled, fit_topics(profiled)), targets, power)
     return rated.filter(sampled(seed)).select(*rows.columns).toDF(*docs.columns)

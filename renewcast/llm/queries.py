@@ -49,7 +49,8 @@ def credentials(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's sampling probability under evened-out source, language and topic shares, and whether it is drawn."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "lang", "text")
-    rated = mixing.sampling_rates(mixing.with_topics(docs, mixing.fit_topics(docs)).drop("text"))
+    profiled = stored(mixing.with_profiles(docs).drop("text"), "word-profiles")
+    rated = mixing.sampling_rates(mixing.with_topics(profiled, mixing.fit_topics(profiled)))
     return rated.withColumn("sampled", mixing.sampled())
 
 
