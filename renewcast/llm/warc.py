@@ -95,10 +95,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     """
     pages = pages.select("page_id", "url", "html").filter("page_id is not null")
     shard_bits = min(MOST_SHARD_BITS, max(LEAST_SHARD_BITS, pages.count().bit_length() - 10))
-    payloads = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
+    digest = F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+    payloads = pages.select("page_id", digest, F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
     stored_at = payloads.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    revisits = payloads.join(stored_at.filter("pages > 1"), "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
-    (pages.join(revisits.hint("merge"), "page_id", "left").withColumn("shard", F.shiftright("page_id", shard_bits))
+    revisits = payloads.join(stored_at.filter("pages > 1"), "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    # An id may come with several payloads, of which only some are stored elsewhere.
+    (pages.select("*", digest).join(revisits.hint("merge"), ["page_id", "digest"], "left").withColumn("shard", F.shiftright("page_id", shard_bits))
      .repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
      .mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
