@@ -1,19 +1,20 @@
 """Removing passages that occur more than once anywhere in the corpus.
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts elsewhere is a repeat.
-Sorting all suffixes of a corpus would take many times its size on disk, so a sample of
-suffixes is sorted first, and the order of the others is induced from it:
+A suffix array of a corpus takes more than ten times its size, and its common prefixes say more
+than whether strings of one length repeat. So no suffixes are sorted: equal strings are found
+by joining hashes.
 
 1. Of the hashes of neighbouring runs of ``SEED`` bytes, each string of ``LENGTH`` bytes marks the
-   smallest, the leftmost of equals. Equal strings mark the same place, so it is enough to sort
-   the marked suffixes: a string can only repeat where its mark does.
-2. All strings with one mark lie side by side. Where that whole stretch repeats, all of them do.
-   A mark found twice by one task is known to repeat. The task sends one row to where the mark is
+   smallest, the leftmost of equals. Equal strings mark the same place, so a string can only
+   repeat where the hash of its mark does.
+2. All strings with one mark lie side by side. Where the hash of that whole stretch repeats, all of
+   them do. A mark found twice by one task is known to repeat. The task sends one row to where the mark is
    looked up and spreads the others, so a passage that much of the corpus shares fills no single task.
-3. Only at the ends of repeats do stretches with equal marks differ. There the strings
-   themselves are sorted, one for each place.
+3. Only at the ends of repeats do stretches with equal marks differ. There the hashes of the
+   strings themselves are compared, one for each place.
 
-All sorting is Spark's, which spills to disk; a task holds one batch of rows at a time.
+Rows are brought together by Spark's sorting, which spills to disk; a task holds one batch of rows at a time.
 """
 
 from __future__ import annotations
