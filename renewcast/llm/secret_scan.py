@@ -64,12 +64,17 @@ def _without_touching(spans: Column) -> Column:
     return F.filter(spans, lambda s: (s["rank"] < rank) | ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
 
+def text_key() -> Column:
+    """The document's id, or a hash of its text where it has none. Rows that share a key by chance do no harm: values are live or not for all."""
+    return F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+
+
 def scan(docs: DataFrame, owner: str = "source", repository: str = "lang") -> DataFrame:
-    """One row per row of ``docs``: scan_id, doc_id, owner, repository and its candidate ``spans``. A null text has none.
+    """One row per row of ``docs``: scan_id, doc_id, text_key, owner, repository and its candidate ``spans``. A null text has none.
 
     A repository is named by its owner and the ``repository`` column. The result is stored.
     """
-    spans = (docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
+    spans = (docs.select("doc_id", text_key().alias("text_key"), F.col(owner).cast("string").alias("owner"),
                          F.concat_ws("/", F.col(owner).cast("string"), F.col(repository).cast("string")).alias("repository"),
                          find_spans(F.coalesce("text", F.lit(""))).alias("spans"))
              .withColumn("spans", _without_touching(F.col("spans"))))
@@ -109,10 +114,10 @@ def spelled(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "lang", widely_copied: int = WIDELY_COPIED) -> DataFrame:
     """``docs`` with every live-looking credential replaced by a mark; all rows and columns stay.
 
-    Widely copied examples are left as they are, and so are rows whose ``doc_id`` is null.
+    Widely copied examples are left as they are.
     """
-    live = (judge(scan(docs, owner, repository), widely_copied).filter(F.size("live_hashes") > 0).filter("doc_id is not null")
-            .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("live_hashes"))).alias("live_hashes")))
+    live = (judge(scan(docs, owner, repository), widely_copied).filter(F.size("live_hashes") > 0)
+            .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("live_hashes"))).alias("live_hashes")))
     text = F.col("text")
     spans = F.filter(find_spans(text), lambda s: F.array_contains(F.col("live_hashes"), s["value_hash"]))
 
@@ -123,6 +128,6 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "la
 
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
                         lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    rows = set_aside(docs, "live_hashes")
-    marked = rows.join(live.hint("merge"), "doc_id", "left").withColumn("text", F.when(F.col("live_hashes").isNull(), text).otherwise(clean))
+    rows = set_aside(docs, "live_hashes", "text_key")
+    marked = rows.withColumn("text_key", text_key()).join(live.hint("merge"), "text_key", "left").withColumn("text", F.when(F.col("live_hashes").isNull(), text).otherwise(clean))
     return marked.select(*rows.columns).toDF(*docs.columns)
