@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from renewcast.llm.shingle_join import link_documents
 from renewcast.llm.storage import set_aside, stored
 
 # Letters and signs that are read as a Latin letter: Cyrillic and Greek look-alikes, digits and signs used for letters.
@@ -169,10 +170,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, ev
     chosen = (labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null").filter(~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    # Near copies nearly always share their longest word; one of them speaks for all, or their odd words would seem telling.
-    longest = F.array_max(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", longest.alias("longest"))
-                    .dropDuplicates(["longest", "toxic"]).drop("longest"), "labelled-texts")
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "text"]), "labelled-texts")
+    # Of near copies with the same label the one with the smallest id speaks for all, or their odd words would seem telling.
+    speakers = (link_documents(labelled).join(labelled.select("doc_id", "toxic").distinct(), "doc_id")
+                .groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    sample = stored(labelled.join(speakers, "doc_id", "left_semi").select("text", "toxic"), "fitted-texts")
     size = {r["toxic"] > 0: r["count"] for r in sample.groupBy(F.when(F.col("toxic") > 0, 1).otherwise(0).alias("toxic")).count().collect()}
     n_toxic, n_clean = size.get(True, 0), size.get(False, 0)
     if not n_toxic or not n_clean:
