@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from renewcast.functions.time import ts
 from renewcast.operators import analytics as an
+from renewcast.operators import delays
 from renewcast.operators import features as feat
 from renewcast.operators import lifecycle as life
+from renewcast.operators import membership
 from renewcast.operators import model as mdl
 from renewcast.operators import orders as ords
 from renewcast.operators import quality
 from renewcast.operators import sampling as smp
 from renewcast.schemas import MODEL_INPUTS
-from renewcast.plans import archive, daily_run, modeling, reporting, scoring, training, wide
+from renewcast.plans import archive, daily_run, early_warning, erasure, modeling, reporting, scoring, training, wide
 from renewcast.sources import landing, sinks, versions
 from renewcast.sources.tables import SourceTables
 from renewcast.streaming import daily_counts, order_status
@@ -397,6 +399,50 @@ def input_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.input_quality_report(_tables(spark, source_dir))
 
 
+def order_status_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery month and step from one status to the next: orders, and mean, median and 90th percentile minutes."""
+    t = _tables(spark, source_dir)
+    return delays.order_status_steps(t.meal_orders, t.order_histories)
+
+
+def issue_to_cancel_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per issue code of first complaints: how many were followed by a cancellation, and after how many days."""
+    t = _tables(spark, source_dir)
+    return delays.issue_to_cancel_lag(t.order_issue, t.meal_orders, t.user_subscriptions)
+
+
+def memberships(spark: SparkSession, source_dir: str, now: str = NOW) -> DataFrame:
+    """Each user's unbroken memberships: span, terms, fees and how they ended."""
+    t = _tables(spark, source_dir)
+    return membership.memberships(t.user_subscriptions, t.subscriptions, now)
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly customers and revenue, split into new, returning, continuing and lost customers."""
+    t = _tables(spark, source_dir)
+    return membership.revenue_bridge(membership.customer_months(t.user_subscriptions, t.subscriptions))
+
+
+# Early warnings ------------------------------------------------------------------------------
+
+
+def early_warning_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features of each training term as known 10 days before its end, with its outcome."""
+    return early_warning.early_warning_set(_tables(spark, source_dir))
+
+
+def early_warning_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month by month, a model fitted on settled terms and tested on the next: cancellations per tenth of the ranking."""
+    path = area(spark, "early_warning", fingerprint(source_dir), uuid.uuid4().hex)
+    sinks.write_table(early_warning_set(spark, source_dir), path)
+    return early_warning.backtest(sinks.read_table(spark, path))
+
+
+def warning_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each plan-2 term cancelled in spring 2021, the days between its first listing and its cancellation."""
+    return early_warning.warning_lead_time(_tables(spark, source_dir))
+
+
 # Model ---------------------------------------------------------------------------------------
 
 
@@ -522,6 +568,12 @@ def export_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut_lineage(landing.landing_summary(spark, folder))
 
 
+def erase_inactive_users(spark: SparkSession, source_dir: str, now: str = NOW) -> DataFrame:
+    """Write the seven tables without users gone for over a year; returns rows before, erased and kept per table."""
+    folder = area(spark, "retained", fingerprint(source_dir))
+    return erasure.erase_inactive_users(spark, _tables(spark, source_dir), folder, now)
+
+
 RUNS = (("scheduled__2021-06-14T15:00:00", "2021-06-14"), ("scheduled__2021-06-15T15:00:00", "2021-06-15"))
 
 

@@ -37,8 +37,8 @@ def is_late(history_status: Column, expected: Column, created: Column, minutes:
 
 
 def on_time(expected: Column, created: Column, minutes: int) -> Column:
-    """Both times present and at most ``minutes`` apart."""
-    return F.coalesce(~off_by_more_than(expected, created, minutes), F.lit(False))
+    """A promised time that the event kept within ``minutes``; an event without a time of its own counts as kept."""
+    return expected.isNotNull() & ~F.coalesce(off_by_more_than(expected, created, minutes), F.lit(False))
 
 
 # Fields of a term's last order carried through the aggregations.

@@ -116,6 +116,14 @@ def drop_paused(terms: DataFrame, max_days: int) -> DataFrame:
     return terms.where(~F.coalesce(floor_days("start_date", "end_date") > max_days, F.lit(False)))
 
 
+def label_terms(terms: DataFrame, now: Column, profile: TrainingProfile = TRAINING) -> DataFrame:
+    """Sequence and label eligible terms by the training rules; further columns of ``terms`` are kept."""
+    terms = with_subscription_type(terms)
+    terms = with_lapse(terms, now, profile.lapse_days)
+    terms = with_next_cancellation(terms)
+    return label_outcome(terms, profile.grace_days)
+
+
 def subscription_labels(
     user_subscriptions: DataFrame,
     subscriptions: DataFrame,
@@ -125,12 +133,13 @@ def subscription_labels(
     """Eligible terms labelled by the training rules, lapsed terms removed, before any cohort filter."""
     now = ts(now) if isinstance(now, str) else now
     terms = eligible_subscriptions(user_subscriptions, subscriptions, profile)
-    terms = with_subscription_type(terms)
-    terms = with_lapse(terms, now, profile.lapse_days)
-    terms = with_next_cancellation(terms)
-    return label_outcome(terms, profile.grace_days).select(
-        *TERM_COLUMNS, "fee", "subscription_type", "actual_Y"
-    )
+    return label_terms(terms, now, profile).select(*TERM_COLUMNS, "fee", "subscription_type", "actual_Y")
+
+
+def with_earlier_terms(terms: DataFrame) -> DataFrame:
+    """Add ``earlier_terms``: how many of ``terms`` the user started before this one; null starts come last."""
+    by_start = Window.partitionBy("user_id").orderBy(F.col("start_date").asc_nulls_last())
+    return terms.withColumn("earlier_terms", (F.rank().over(by_start) - 1).cast("bigint"))
 
 
 def in_start_window(terms: DataFrame, lo: Column, hi: Column) -> DataFrame:

@@ -159,8 +159,7 @@ kept AS (
 last_features AS (
   SELECT k.user_subscription_id, k.schedule_on AS last_order_sub,
     NOT coalesce(t.history_status = 5, false) AS last_failed_order,
-    coalesce(t.expected_time IS NOT NULL AND t.created_at IS NOT NULL
-             AND NOT {_late('t.expected_time', 't.created_at')}, false) AS last_order_OTIF,
+    t.expected_time IS NOT NULL AND NOT coalesce({_late('t.expected_time', 't.created_at')}, false) AS last_order_OTIF,
     k.issue_id IS NOT NULL AS last_order_issue,
     coalesce(k.valid_rating, (SELECT avg(valid_rating) FROM pairs)) AS last_order_rating,
     {_days('k.schedule_on', 'k.end_date')} AS no_order_days,
@@ -289,8 +288,7 @@ s_pairs AS (
 s_last_features AS (
   SELECT DISTINCT p.user_subscription_id,
     NOT coalesce(t.history_status = 5, false) AS last_failed_order,
-    coalesce(t.expected_time IS NOT NULL AND t.created_at IS NOT NULL
-             AND NOT {_late('t.expected_time', 't.created_at')}, false) AS last_order_OTIF,
+    t.expected_time IS NOT NULL AND NOT coalesce({_late('t.expected_time', 't.created_at')}, false) AS last_order_OTIF,
     p.issue_id IS NOT NULL AS last_order_issue,
     coalesce(p.valid_rating, (SELECT avg(valid_rating) FROM s_pairs)) AS last_order_rating,
     {_days('p.schedule_on', AS_OF)} AS no_order_days,
@@ -536,6 +534,124 @@ checks AS (
   UNION ALL SELECT 'meal_ratings', 'exact_duplicates', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM meal_ratings)) FROM meal_ratings
 )
 SELECT table_name, check_name, CAST(value AS BIGINT) AS value FROM checks"""
+MEMBERSHIPS = f"""
+WITH t AS (
+  SELECT us.*, coalesce(s.fee, 0) AS fee FROM user_subscriptions us LEFT JOIN subscriptions s ON s.id = us.subscription_id
+  WHERE is_trial = 0 AND user_id IS NOT NULL AND start_date <= end_date
+),
+-- A term begins a membership when no other term that started before it reaches to within 10 days of it.
+firsts AS (
+  SELECT DISTINCT user_id, start_date AS f FROM t a
+  WHERE NOT EXISTS (SELECT 1 FROM t b WHERE b.user_id = a.user_id AND b.start_date < a.start_date
+                    AND {_days('b.end_date', 'a.start_date')} <= 10)
+),
+placed AS (SELECT t.*, (SELECT count(*) FROM firsts x WHERE x.user_id = t.user_id AND x.f <= t.start_date) AS no FROM t),
+ended AS (SELECT *, row_number() OVER (PARTITION BY user_id, no ORDER BY end_date DESC, id DESC) AS rn FROM placed)
+SELECT user_id, CAST(no AS INTEGER) AS membership_no, min(start_date) AS start_date, max(end_date) AS end_date, count(*) AS terms,
+  sum(fee) AS fees,
+  max(CASE WHEN rn > 1 THEN NULL WHEN cancelled_at IS NOT NULL THEN 'cancelled'
+           WHEN {_days('end_date', NOW)} > 10 THEN 'lapsed' ELSE 'running' END) AS outcome
+FROM ended GROUP BY user_id, no"""
+REVENUE_BRIDGE = """
+WITH t AS (
+  SELECT user_id, start_date AS a, end_date AS b, fee FROM user_subscriptions us JOIN subscriptions s ON s.id = us.subscription_id
+  WHERE is_trial = 0 AND user_id IS NOT NULL AND start_date < end_date AND fee IS NOT NULL
+),
+months AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(a)) FROM t),
+                                         (SELECT max(b) + INTERVAL 1 MONTH FROM t), INTERVAL 1 MONTH)) AS m),
+cm AS (
+  SELECT m, user_id, sum(fee * (epoch_us(least(b, m + INTERVAL 1 MONTH)) - epoch_us(greatest(a, m))) / (epoch_us(b) - epoch_us(a))) AS r
+  FROM t JOIN months ON a < m + INTERVAL 1 MONTH AND b > m GROUP BY m, user_id
+),
+kinds AS (
+  SELECT c.*, CASE WHEN p.user_id IS NOT NULL THEN 'c' WHEN f.f < c.m THEN 'r' ELSE 'n' END AS kind
+  FROM cm c JOIN (SELECT user_id, min(m) AS f FROM cm GROUP BY user_id) f USING (user_id)
+  LEFT JOIN cm p ON p.user_id = c.user_id AND p.m + INTERVAL 1 MONTH = c.m
+  UNION ALL
+  SELECT c.m + INTERVAL 1 MONTH, c.user_id, c.r, 'l' FROM cm c
+  WHERE NOT EXISTS (SELECT 1 FROM cm x WHERE x.user_id = c.user_id AND x.m = c.m + INTERVAL 1 MONTH)
+)
+SELECT CAST(m AS DATE) AS month,
+  count(*) FILTER (WHERE kind <> 'l') AS customers, coalesce(sum(r) FILTER (WHERE kind <> 'l'), 0) AS revenue,
+  count(*) FILTER (WHERE kind = 'n') AS new_customers, coalesce(sum(r) FILTER (WHERE kind = 'n'), 0) AS new_revenue,
+  count(*) FILTER (WHERE kind = 'r') AS returning_customers, coalesce(sum(r) FILTER (WHERE kind = 'r'), 0) AS returning_revenue,
+  count(*) FILTER (WHERE kind = 'c') AS continuing_customers, coalesce(sum(r) FILTER (WHERE kind = 'c'), 0) AS continuing_revenue,
+  count(*) FILTER (WHERE kind = 'l') AS lost_customers, coalesce(sum(r) FILTER (WHERE kind = 'l'), 0) AS lost_revenue
+FROM kinds GROUP BY m"""
+ORDER_STATUS_STEPS = """
+WITH reached AS (
+  SELECT order_id, status, min(created_at) AS t FROM order_histories
+  WHERE status IS NOT NULL AND created_at IS NOT NULL GROUP BY order_id, status
+),
+steps AS (
+  SELECT order_id, status AS from_status, lead(status) OVER w AS to_status, epoch_us(lead(t) OVER w) - epoch_us(t) AS micros
+  FROM reached WINDOW w AS (PARTITION BY order_id ORDER BY t, status)
+)
+SELECT CAST(date_trunc('month', schedule_on) AS DATE) AS month, from_status, to_status, count(*) AS orders,
+  avg(micros) / 6e7 AS mean_minutes, median(micros) / 6e7 AS median_minutes, quantile_disc(micros, 0.9) / 6e7 AS p90_minutes
+FROM steps JOIN meal_orders o ON o.id = order_id WHERE to_status IS NOT NULL AND schedule_on IS NOT NULL GROUP BY 1, 2, 3"""
+ISSUE_TO_CANCEL_LAG = f"""
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at, issue_id) AS rn FROM order_issue
+                 WHERE issue_id IS NOT NULL AND created_at IS NOT NULL) WHERE rn = 1
+),
+c AS (
+  SELECT f.issue_id, f.created_at AS t, us.cancelled_at AS x, {_days('f.created_at', 'us.cancelled_at')} AS lag
+  FROM firsts f JOIN meal_orders o ON o.id = f.order_id JOIN user_subscriptions us ON us.id = o.user_subscription_id
+)
+SELECT issue_id, count(*) AS complaints, count(*) FILTER (WHERE x >= t) AS cancelled_after,
+  count(*) FILTER (WHERE x < t) AS cancelled_before, (count(*) FILTER (WHERE x >= t)) / count(*) AS cancel_share,
+  avg(lag) FILTER (WHERE x >= t) AS mean_lag_days, median(lag) FILTER (WHERE x >= t) AS median_lag_days
+FROM c GROUP BY issue_id"""
+EARLY_WARNING_SET = "WITH " + _TRAIN_TERMS.strip() + f""",
+w AS (
+  SELECT *, end_date - INTERVAL 10 DAY AS cutoff FROM cohort
+  WHERE user_id IS NOT NULL AND start_date < end_date - INTERVAL 10 DAY
+    AND (cancelled_at IS NULL OR cancelled_at > end_date - INTERVAL 10 DAY)
+),
+o AS (SELECT w.user_subscription_id, w.cutoff, m.id AS order_id, m.schedule_on
+      FROM w JOIN meal_orders m ON m.user_subscription_id = w.user_subscription_id AND m.schedule_on BETWEEN w.start_date AND w.cutoff),
+h AS (
+  SELECT * FROM (
+    SELECT o.order_id, h.status, h.expected_time, h.created_at, row_number() OVER (
+      PARTITION BY o.order_id ORDER BY h.status DESC NULLS LAST, h.created_at DESC, h.expected_time DESC NULLS LAST) AS rn
+    FROM o JOIN order_histories h ON h.order_id = o.order_id AND h.created_at <= o.cutoff) WHERE rn = 1
+),
+i AS (SELECT DISTINCT o.order_id FROM o JOIN order_issue i ON i.order_id = o.order_id AND i.created_at <= o.cutoff AND i.issue_id IS NOT NULL),
+r AS (
+  SELECT user_subscription_id, avg(rating) AS avg_rating FROM (
+    SELECT DISTINCT o.user_subscription_id, o.order_id, r.rating FROM o JOIN meal_ratings r ON r.order_id = o.order_id
+    WHERE r.created_at <= o.cutoff AND r.rating <> -1) GROUP BY 1
+),
+a AS (
+  SELECT o.user_subscription_id, count(*) AS orders, count(*) FILTER (WHERE h.status IN (5, 10)) AS delivered_orders,
+    count(*) FILTER (WHERE h.status = 5 AND {_late('h.expected_time', 'h.created_at')}) AS late_orders,
+    count(*) FILTER (WHERE h.status = 8) AS total_cancel, count(*) FILTER (WHERE h.status IN (6, 7)) AS payment_declined_orders,
+    count(i.order_id) AS total_order_issues, max(o.schedule_on) AS last_order
+  FROM o LEFT JOIN h ON h.order_id = o.order_id LEFT JOIN i ON i.order_id = o.order_id GROUP BY 1
+)
+SELECT w.user_subscription_id, w.cutoff, coalesce(a.orders, 0) AS orders, coalesce(a.delivered_orders, 0) AS delivered_orders,
+  coalesce(a.late_orders, 0) AS late_orders, coalesce(a.total_cancel, 0) AS total_cancel,
+  coalesce(a.payment_declined_orders, 0) AS payment_declined_orders, coalesce(a.total_order_issues, 0) AS total_order_issues,
+  r.avg_rating, {_days('a.last_order', 'w.cutoff')} AS no_order_days,
+  (SELECT count(*) FROM eligible e WHERE e.user_id = w.user_id AND e.start_date < w.start_date) AS earlier_terms, w.actual_Y
+FROM w LEFT JOIN a USING (user_subscription_id) LEFT JOIN r USING (user_subscription_id)"""
+ERASE_INACTIVE_USERS = f"""
+WITH u AS (SELECT user_id FROM user_subscriptions WHERE user_id IS NOT NULL GROUP BY user_id
+           HAVING count(*) = count(*) FILTER (WHERE end_date < {NOW} - INTERVAL 365 DAY)),
+t AS (SELECT id FROM user_subscriptions WHERE user_id IN (SELECT user_id FROM u)),
+o AS (SELECT id FROM meal_orders WHERE user_subscription_id IN (SELECT id FROM t)),
+c AS (
+  SELECT 'subscriptions' AS table_name, false AS gone FROM subscriptions
+  UNION ALL SELECT 'user_subscriptions', coalesce(user_id IN (SELECT user_id FROM u), false) FROM user_subscriptions
+  UNION ALL SELECT 'meal_orders', coalesce(user_subscription_id IN (SELECT id FROM t), false) FROM meal_orders
+  UNION ALL SELECT 'order_details', order_id IN (SELECT id FROM o) FROM order_details
+  UNION ALL SELECT 'order_histories', order_id IN (SELECT id FROM o) FROM order_histories
+  UNION ALL SELECT 'order_issue', order_id IN (SELECT id FROM o) FROM order_issue
+  UNION ALL SELECT 'meal_ratings', order_id IN (SELECT id FROM o) FROM meal_ratings
+)
+SELECT table_name, count(*) AS rows, count(*) FILTER (WHERE gone) AS erased, count(*) FILTER (WHERE NOT gone) AS kept
+FROM c GROUP BY table_name"""
 ORDER_STATUS_STREAM = TOP_HISTORY_STATUS
 DAILY_ORDER_COUNTS_STREAM = """
 WITH o AS (SELECT DISTINCT ON (id) * FROM meal_orders)

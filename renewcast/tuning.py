@@ -26,6 +26,8 @@ def recommended(input_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Also split a skewed join whose result is grouped by the same key, at the cost of one more shuffle of that result.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":

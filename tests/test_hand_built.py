@@ -143,6 +143,20 @@ def test_fifteen_minute_tolerance(spark, offset, late):
     assert r["last_order_OTIF"] is (not late)
 
 
+@pytest.mark.parametrize("expected, logged, kept", [(True, False, True), (False, True, False), (False, False, False)])
+def test_last_order_whose_event_lacks_a_time(spark, expected, logged, kept):
+    day = T(2021, 6, 4)
+    t = tables(
+        spark,
+        user_subscriptions=[term(1, 1, T(2021, 6, 1), T(2021, 7, 1), cancelled=T(2021, 6, 10))],
+        meal_orders=[order(1, 1, day, 5)],
+        order_histories=[{"order_id": 1, "status": 5, "expected_time": day if expected else None, "created_at": day if logged else None}],
+        order_details=[{"order_id": 1, "user_delivery_time": "12:00 - 13:00", "total_saving": 1.0}],
+    )
+    assert [r["last_order_OTIF"] for r in training.training_set(t, lo="2021-06-01", hi="2021-06-30").collect()] == [kept]
+    assert [r["last_order_OTIF"] for r in scoring.scoring_set(t, as_of="2021-06-15").collect()] == [kept]
+
+
 def test_last_order_without_history(spark):
     start = T(2021, 3, 1)
     t = tables(
