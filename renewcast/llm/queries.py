@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.llm import mixing, packing, repeated_passages, secret_scan, shingle_join, topk_search, toxicity, warc, winnowing
+from renewcast.llm import mixing, packing, repeated_passages, secret_scan, shingle_join, topk_search, toxicity, trie_bpe, warc, winnowing
 from renewcast.llm.storage import new_folder, read_table, stored
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,3 +85,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, source_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of tokens in a vocabulary of whole words, with digests of its ids and of the text they decode to."""
+    path = tokenizer_path("word_bpe_49k.json")
+    rows = trie_bpe.decode_documents(trie_bpe.encode_documents(read_table(spark, source_dir, "documents"), path), path)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
