@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.llm import mixing, packing, repeated_passages, secret_scan, shingle_join, topk_search, toxicity, trie_bpe, warc, winnowing
+from renewcast.llm import (mixing, packing, repeated_passages, secret_scan, shared_search, shingle_join, topk_search, toxicity, trie_bpe,
+                           warc, winnowing)
 from renewcast.llm.storage import new_folder, read_table, stored
 
 
@@ -92,3 +93,8 @@ def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     path = tokenizer_path("word_bpe_49k.json")
     rows = trie_bpe.decode_documents(trie_bpe.encode_documents(read_table(spark, source_dir, "documents"), path), path)
     return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the terms of each benchmark item."""
+    return shared_search.search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

@@ -51,11 +51,12 @@ def ascii_lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of bytes other than space and \\x09-\\x0D, never across texts."""
+def find_words(data: np.ndarray, offsets: np.ndarray, word: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes other than space and \\x09-\\x0D, or of those marked in ``word``, never across texts."""
     if not len(data):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    word = (data != 32) & ((data < 9) | (data > 13))
+    if word is None:
+        word = (data != 32) & ((data < 9) | (data > 13))
     inner = offsets[1:-1]
     inner = inner[(inner > 0) & (inner < len(data))]
     start = word.copy()
