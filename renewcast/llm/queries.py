@@ -90,8 +90,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of tokens in a vocabulary of whole words, with digests of its ids and of the text they decode to."""
-    path = tokenizer_path("word_bpe_49k.json")
-    rows = trie_bpe.decode_documents(trie_bpe.encode_documents(read_table(spark, source_dir, "documents"), path), path)
+    rows = trie_bpe.encode_documents(read_table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"), decoded=True)
     return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -25,7 +25,9 @@ def test_ids_and_text_equal_the_library(spark, vocabulary):
     rows = [(n, text, 1, "clash") for n, text in enumerate(TEXTS * 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int, decoded string")
     library = tokenizers.Tokenizer.from_file(vocabulary)
-    got = trie_bpe.decode_documents(trie_bpe.encode_documents(docs, vocabulary), vocabulary).collect()
+    encoded = trie_bpe.encode_documents(docs, vocabulary, decoded=True)
+    got = encoded.collect()
+    assert trie_bpe.decode_documents(encoded.drop("decoded"), vocabulary).collect() == got
     assert len(got) == len(rows)
     for r in got:
         ids = library.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids
