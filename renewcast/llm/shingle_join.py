@@ -108,19 +108,18 @@ def node_of(shingles: np.ndarray) -> int:
 def _profiler(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, sketches, long, keys = [], [], [], [], []
+            sizes, nodes, sketches, keys = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 sketches.append(parity_sketch(shingles) if len(shingles) else None)
-                long.append(long_sketch(shingles) if len(shingles) else None)
                 keys.append(block_keys(shingles, percent).view(np.int64) if len(shingles) else np.empty(0, np.int64))
             offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(sketches, pa.binary()), pa.array(long, pa.binary()),
+                 pa.array(sketches, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.empty(0, np.int64)])))],
-                names=["doc_id", "n_shingles", "node", "sketch", "long_sketch", "keys"])
+                names=["doc_id", "n_shingles", "node", "sketch", "keys"])
     return profile
 
 
@@ -198,11 +197,14 @@ def _siever(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _own_texts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drops texts that only share their id with the text that a node stands for."""
+    """Adds long sketches, and drops texts that only share their id with the text that a node stands for."""
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = [node_of(x) if len(x) else None for x in shingle_sets(batch.column("text"), words)]
-            yield batch.filter(pa.array([a == b for a, b in zip(nodes, batch.column("node").to_pylist())], pa.bool_()))
+            found = [(node_of(x), len(x), long_sketch(x)) if len(x) else (None, 0, None) for x in shingle_sets(batch.column("text"), words)]
+            same = pa.array([f[0] == node for f, node in zip(found, batch.column("node").to_pylist())], pa.bool_())
+            sizes, sketches = pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), sizes, sketches],
+                                             names=["node", "text", "n_shingles", "long_sketch"]).filter(same)
     return own
 
 
@@ -242,28 +244,27 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     profiles = stored(docs.mapInArrow(
-        _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, long_sketch binary, keys array<long>"), "profiles")
+        _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "profiles")
     keys = profiles.filter("node is not null").select("node", F.explode("keys").alias("key"))
     shared = stored(keys.repartition("key").sortWithinPartitions("key", "node")
                     .mapInArrow(shared_rows("key", "node"), "key long, node long"), "shared-blocks")
     met = shared.select("node").distinct()
     nodes = stored(
         profiles.join(met.hint("merge"), "node").groupBy("node").agg(
-            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
-            F.first("long_sketch").alias("long_sketch")),
+            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "nodes")
     close = stored(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True), "close-pairs")
     # One shuffle of the texts, by the same plan at every size, brings those that met to their nodes.
     paired = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_doc"), "node")
     texts = stored(docs.join(paired.withColumnRenamed("first_doc", "doc_id").hint("merge"), "doc_id").select("node", "text")
-                   .mapInArrow(_own_texts(words), "node long, text string"), "paired-texts")
+                   .mapInArrow(_own_texts(words), "node long, text string, n_shingles long, long_sketch binary"), "paired-texts")
 
     def side(table: DataFrame, name: str, **columns: str) -> DataFrame:
         return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{new}_{name}") for new, c in columns.items()]).hint("merge")
 
     def verified(pairs: DataFrame) -> DataFrame:
         sketches = {"size": "n_shingles", "sketch": "long_sketch"}
-        sieved = (pairs.join(side(nodes, "a", **sketches), "a").join(side(nodes, "b", **sketches), "b")
+        sieved = (pairs.join(side(texts, "a", **sketches), "a").join(side(texts, "b", **sketches), "b")
                   .mapInArrow(_siever(percent), "a long, b long"))
         return stored(sieved.join(side(texts, "a", text="text"), "a").join(side(texts, "b", text="text"), "b")
                       .mapInArrow(_verifier(words, percent), "a long, b long").distinct(), "links")
