@@ -22,11 +22,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast.llm.storage import shuffles_freed
+
 ROLL_BYTES = 64 << 20
 # Page ids per shard, as powers of two. Small tables get small shards, so that many tasks share them; from the
 # largest shard on, a table gets more shards instead, so a task's work stays bounded.
 LEAST_SHARD_BITS = 8
 MOST_SHARD_BITS = 16
+# Tasks that read archives back; with more files, a task reads several.
+MOST_READERS = 20_000
 DATE = "2024-01-01T00:00:00Z"
 MANIFEST = "file string, records long, bytes long"
 
@@ -60,7 +64,7 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable[[Iterator[pa.Re
         store, root = open_folder(folder)
         store.create_dir(root, recursive=True)
         done: list[tuple[str, int, int]] = []
-        shard, part, records, size, out, temporary = None, 0, 0, 0, None, ""
+        shard, part, records, size, out, temporary, revisit = None, 0, 0, 0, None, "", None
 
         def finish() -> None:
             if out is not None:
@@ -70,14 +74,18 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable[[Iterator[pa.Re
                 done.append((name, records, size))
 
         for batch in batches:
-            for page_id, url, html, refers_to, own in zip(*[batch.column(c) for c in ("page_id", "url", "html", "refers_to", "shard")]):
+            for page_id, url, html, digest, refers_to, own in zip(*[batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to", "shard")]):
+                if refers_to.is_valid:  # tells where the payload of the pages that follow is stored
+                    revisit = page_id, digest, refers_to.as_py()
+                    continue
+                stored_at = revisit[2] if revisit and revisit[:2] == (page_id, digest) else None
                 if out is None or own.as_py() != shard or size >= roll_bytes:
                     finish()
                     part = part + 1 if own.as_py() == shard else 0
                     shard, records, size = own.as_py(), 0, 0
                     temporary = f"{root}/unfinished-{uuid.uuid4().hex}"
                     out = store.open_output_stream(temporary, compression=None)
-                member = gzip.compress(record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), refers_to.as_py(), date), 6, mtime=0)
+                member = gzip.compress(record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(), stored_at, date), 6, mtime=0)
                 out.write(member)
                 records, size = records + 1, size + len(member)
         finish()
@@ -99,10 +107,15 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     payloads = pages.select("page_id", digest, F.coalesce(F.octet_length("html"), F.lit(0)).alias("size"))
     stored_at = payloads.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
     revisits = payloads.join(stored_at.filter("pages > 1"), "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
-    # An id may come with several payloads, of which only some are stored elsewhere.
-    (pages.select("*", digest).join(revisits.hint("merge"), ["page_id", "digest"], "left").withColumn("shard", F.shiftright("page_id", shard_bits))
-     .repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
-     .mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest"))
+    # Only a short row goes ahead of each page that revisits another, so the pages themselves are shuffled once. An id may
+    # come with several payloads, of which only some are stored elsewhere.
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("url", "html")]
+    rows = pages.select("page_id", "url", "html", digest, F.lit(None).cast("long").alias("refers_to")).unionByName(
+        revisits.select("page_id", *nothing, "digest", "refers_to"))
+    order = ["shard", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url", "html"]
+    with shuffles_freed(pages.sparkSession):
+        (rows.withColumn("shard", F.shiftright("page_id", shard_bits)).repartition("shard").sortWithinPartitions(*order)
+         .mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -149,5 +162,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file").repartition("file")
-    return files.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
+    # The names are few bytes, so without a number Spark would merge them into one task.
+    return files.repartition(max(1, min(files.count(), MOST_READERS))).mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
