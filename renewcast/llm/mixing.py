@@ -2,9 +2,7 @@
 
 The corpus is summed into cells of source, language and topic. Raking scales the cells'
 token weights, within bounds, until every marginal meets its target, and each document is then sampled
-with the probability that its cell's weight gives. A value holding less than a set share of
-the tokens joins the class ``other``, so the number of cells is bounded by that share
-whatever the number of sources; all documents take part.
+with the probability that its cell's weight gives. Every value of a marginal has its own target.
 """
 
 from __future__ import annotations
@@ -25,6 +23,8 @@ OTHER = "other"
 PROFILE_BUCKETS = 512
 PROFILE_STEPS = 65_535
 DRAWS = 1 << 40
+# Topic centres that move less than this between two rounds have settled.
+SETTLED = 3e-5
 
 
 def word_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,9 +113,10 @@ def fit_topics(profiles: DataFrame, topics: int = 8, rounds: int = 20) -> np.nda
         sums = sums.reshape(centres.shape)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         moved = np.where(length > 0, sums / np.maximum(length, 1), centres)
-        if np.array_equal(moved, centres):
-            break
+        still = np.abs(moved - centres).max() < SETTLED
         centres = moved
+        if still:
+            break
     return centres
 
 
@@ -132,62 +133,71 @@ def with_topics(profiled: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.mapInArrow(annotate, StructType([*rows.schema.fields[:-1], StructField("topic", StringType())]))
 
 
-def margin_sums(weights: np.ndarray, axis: int) -> np.ndarray:
-    return weights.sum(tuple(k for k in range(weights.ndim) if k != axis))
+def margin_sums(weights: np.ndarray, places: np.ndarray, values: int) -> np.ndarray:
+    """The weight of each value of a margin; ``places`` tells which value each cell has."""
+    return np.bincount(places, weights, values).astype(float)
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9,
+def rake(weights: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9,
          least: np.ndarray | float = 0.0, most: float = np.inf) -> np.ndarray:
-    """Scale an array of cell weights until the sums along each axis match that axis's target shares.
+    """Scale cell weights until the sums over the cells of each value match its target share.
 
-    Cells without weight stay empty. Targets of values without any weight are shared out
-    among the others. No cell's share is scaled by less than ``least`` or more than ``most``. Where
-    the bounds or the empty cells make the targets contradict each other, the last round's weights
-    are returned, which keep to the bounds.
+    ``places`` has, for each margin, the value that each cell belongs to. Targets of values without
+    any weight are shared out among the others. No cell's share is scaled by less than ``least`` or more
+    than ``most``. Where the bounds or missing cells make the targets contradict each other, the last
+    round's weights are returned, which keep to the bounds.
     """
     shares = weights / max(weights.sum(), 1e-300)
     fitted, lowest, highest = shares, shares * least, shares * min(most, 1e300)
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            sums = margin_sums(fitted, axis)
+        for at, target in zip(places, targets):
+            sums = margin_sums(fitted, at, len(target))
             wanted = np.where(sums > 0, target, 0)
             wanted = wanted / max(wanted.sum(), 1e-300)
             factor = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
             worst = max(worst, float(np.abs(wanted - sums).max(initial=0)))
-            fitted = np.clip(fitted * factor.reshape([-1 if k == axis else 1 for k in range(fitted.ndim)]), lowest, highest)
+            fitted = np.clip(fitted * factor[at], lowest, highest)
         if worst < tolerance:
             break
     return fitted
 
 
-def keep_rates(weights: np.ndarray, targets: list[np.ndarray], decisive: list[np.ndarray], min_share: float,
+def beyond_strays(weights: np.ndarray, strays: float) -> np.ndarray:
+    """Which weights are not among the smallest ones that together hold up to ``strays`` of the total."""
+    order = np.argsort(weights, kind="stable")
+    large = np.empty(len(weights), bool)
+    large[order] = np.cumsum(weights[order]) > strays * weights.sum()
+    return large
+
+
+def keep_rates(weights: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], decisive: list[np.ndarray], strays: float,
                tolerance: float = 0.01) -> np.ndarray:
     """Each cell's sampling rate, at most 1, that brings the margins to the target shares.
 
     The largest factor of any cell sets the rate of all others, so a few documents in an unusual
     cell could cost most of the corpus. Factors are therefore bounded. The bound is at least what the
     most wanted ``decisive`` value needs. It grows while that brings the margins closer to their
-    targets by more than ``tolerance``, up to what independent margins or cells with ``min_share`` of
-    the weight need. Smaller cells give what they can within it.
+    targets by more than ``tolerance`` of all tokens, up to what independent margins or the cells beyond the smallest
+    need, which together hold ``strays`` of the weight. Those smallest cells give what they can within it.
     """
-    shares = [margin_sums(weights, k) / max(weights.sum(), 1e-300) for k in range(weights.ndim)]
+    shares = [margin_sums(weights, at, len(t)) / max(weights.sum(), 1e-300) for at, t in zip(places, targets)]
     needs = [np.divide(t, s, out=np.zeros_like(s), where=s > 0) for t, s in zip(targets, shares)]
-    least = np.ones(weights.shape)
-    for axis, need in enumerate(needs):
-        least = least * np.minimum(need, 1).reshape([-1 if k == axis else 1 for k in range(weights.ndim)])
+    least = np.ones(len(weights))
+    for at, need in zip(places, needs):
+        least = least * np.minimum(need, 1)[at]
 
     def factors(fitted: np.ndarray) -> np.ndarray:
         return np.divide(fitted * weights.sum(), weights, out=np.zeros_like(fitted), where=weights > 0)
 
     def miss(fitted: np.ndarray) -> float:
         total = max(fitted.sum(), 1e-300)
-        return max(float(np.abs(margin_sums(fitted, k) / total - t).max(initial=0)) for k, t in enumerate(targets))
+        return max(float(np.abs(margin_sums(fitted, at, len(t)) / total - t).sum()) / 2 for at, t in zip(places, targets))
 
     largest = [max(1.0, float(need[d].max(initial=0))) for need, d in zip(needs, decisive)]
-    large = factors(rake(weights, targets))[weights >= min_share * weights.sum()]
+    large = factors(rake(weights, places, targets))[beyond_strays(weights, strays)]
     bounds = np.geomspace(max(largest), max(float(np.prod(largest)), float(large.max(initial=0))), 12)
-    fits = [rake(weights, targets, least=least, most=bound) for bound in bounds]
+    fits = [rake(weights, places, targets, least=least, most=bound) for bound in bounds]
     closest = min(map(miss, fits))
     rate = factors(next(f for f in fits if miss(f) <= closest + tolerance))
     return rate / max(rate.max(initial=0), 1e-300)
@@ -199,47 +209,48 @@ def tempered(shares: np.ndarray, power: float) -> np.ndarray:
     return raised / max(raised.sum(), 1e-300)
 
 
+def _target(values: np.ndarray, shares: np.ndarray, given: dict[str, float] | None, power: float) -> np.ndarray:
+    if given is None:
+        return tempered(shares, power)
+    named = np.isin(values, list(given))
+    rest = np.where(named, 0, shares)
+    return np.array([given.get(v, 0.0) for v in values]) * named + given.get(OTHER, 0.0) * rest / max(rest.sum(), 1e-300)
+
+
 def sampling_rates(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.85,
-                   min_share: float = 0.02) -> DataFrame:
+                   strays: float = 0.02) -> DataFrame:
     """``docs`` with the ``keep_probability`` that brings the sampled tokens to the target shares.
 
-    ``docs`` has source, lang, topic and tokens. ``targets`` gives shares by margin and value; a
-    margin not given takes its present shares, evened out by ``power``. The probabilities are as
-    large as the targets allow: the most wanted cell is kept whole. Cells with hardly any tokens don't
-    lower the others' probabilities; where only they could meet a target, it is met as nearly as the rest
-    allows. Nulls are a value of their own.
+    ``docs`` has source, lang, topic and tokens. ``targets`` gives shares by margin and value, ``other``
+    standing for all values not named; a margin not given takes its present shares, evened out by
+    ``power``. Every value has a target of its own, however small it is. The probabilities are as
+    large as the targets allow: the most wanted cell is kept whole. The smallest values and cells, up to
+    ``strays`` of the tokens together, don't lower the others' probabilities; where only they could
+    meet a target, it is met as nearly as the rest allows. Nulls count as an empty value.
+
+    The cells, one for each combination of source, language and topic, are fitted on the driver: a source is a
+    collection of documents, so their number doesn't grow with the documents.
     """
     value = {m: F.coalesce(F.col(m).cast("string"), F.lit("")) for m in MARGINS}
-    # One pass over the documents; the classes and cells are then sums over this small table.
-    summed = stored(docs.groupBy(*[value[m].alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
-    classes: dict[str, list[str]] = {}
+    cells = docs.groupBy(*[value[m].alias(m) for m in MARGINS]).agg(F.sum("tokens").cast("double").alias("tokens")).toPandas()
+    cells = cells.sort_values(list(MARGINS), ignore_index=True)
+    tokens = cells["tokens"].fillna(0).to_numpy(float)
+    places, wanted, decisive = [], [], []
     for margin in MARGINS:
-        by_value = summed.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("tokens"))
-        total = by_value.agg(F.sum("tokens")).first()[0] or 0
-        named = {*by_value.filter(F.col("tokens") >= min_share * total).toPandas()["value"], *(targets or {}).get(margin, {})}
-        classes[margin] = [*sorted(named - {OTHER}), OTHER]
-    classed = {m: F.when(value[m].isin(classes[m]), value[m]).otherwise(OTHER) for m in MARGINS}
-    cells = summed.groupBy(*[classed[m].alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")).collect()
-
-    weights = np.zeros([len(classes[m]) for m in MARGINS])
-    at = [tuple(classes[m].index(r[m]) for m in MARGINS) for r in cells]
-    for place, r in zip(at, cells):
-        weights[place] = r["tokens"]
-    wanted, decisive = [], []
-    for axis, margin in enumerate(MARGINS):
-        shares = margin_sums(weights, axis) / max(weights.sum(), 1)
+        values, at = np.unique(cells[margin].to_numpy(object).astype(str), return_inverse=True)
+        shares = margin_sums(tokens, at, len(values)) / max(tokens.sum(), 1e-300)
         given = (targets or {}).get(margin)
-        wanted.append(np.array([given.get(c, 0.0) for c in classes[margin]]) if given else tempered(shares, power))
-        decisive.append((shares >= min_share) | np.array([c in (given or {}) for c in classes[margin]]))
-    rate = keep_rates(weights, wanted, decisive, min_share)
+        places.append(at)
+        wanted.append(_target(values, shares, given, power))
+        decisive.append(beyond_strays(shares, strays) | np.isin(values, list(given or {})))
+    rates = keep_rates(tokens, places, wanted, decisive, strays)
 
-    spark = docs.sparkSession
     names = [f"{m}_class" for m in MARGINS]
-    rates = spark.createDataFrame([(*[r[m] for m in MARGINS], float(rate[place])) for place, r in zip(at, cells)],
-                                  ", ".join(f"{n} string" for n in names) + ", keep_probability double")
+    rows = [(*key, float(rate)) for *key, rate in zip(*(cells[m] for m in MARGINS), rates)]
+    rated = docs.sparkSession.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", keep_probability double")
     kept = [c for c in docs.columns if c != "keep_probability"]
-    return (docs.select(*kept, *[classed[m].alias(n) for m, n in zip(MARGINS, names)])
-            .join(F.broadcast(rates), names).select(*kept, "keep_probability"))
+    # Small enough to be sent to all tasks in most corpora, which Spark checks by its size.
+    return docs.select(*kept, *[value[m].alias(n) for m, n in zip(MARGINS, names)]).join(rated, names).select(*kept, "keep_probability")
 
 
 def sampled(seed: int = 1) -> F.Column:

@@ -189,23 +189,24 @@ def _places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:
 def assign_sequences(pieces: DataFrame, capacity: int = WINDOW) -> DataFrame:
     """Give every piece a ``sequence_id`` and its gapless ``offset`` there; ``pieces`` must be stored.
 
-    Pieces have ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``; other columns are kept.
+    Pieces have ``doc_id``, ``start`` and a ``length`` of 1 to ``capacity``; other columns are kept, but
+    for earlier places. Pieces that repeat an id and a start get a place each.
     """
     groups = max(16, pieces.count() // GROUP_ROWS)
-    pieces = pieces.withColumn("piece_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    sizes = stored(pieces.groupBy("length", "piece_group").agg(F.count("*").alias("pieces")), "piece-counts")
+    pieces = pieces.drop("sequence_id", "offset").withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    sizes = stored(pieces.groupBy("length", "_group").agg(F.count("*").alias("pieces")), "piece-counts")
     histogram = {r["length"]: r["pieces"] for r in sizes.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     places = _places(plan_windows(histogram, capacity))
-    before = sizes.withColumn("earlier", F.sum("pieces").over(Window.partitionBy("length").orderBy("piece_group")) - F.col("pieces"))
-    number = F.row_number().over(Window.partitionBy("length", "piece_group").orderBy("doc_id", "start"))
-    numbered = (pieces.withColumn("number", number - 1).join(before.drop("pieces"), ["length", "piece_group"])
-                .withColumn("number", F.col("number") + F.col("earlier")).drop("piece_group", "earlier"))
-    kept = [c for c in numbered.columns if c != "number"]
+    before = sizes.withColumn("_earlier", F.sum("pieces").over(Window.partitionBy("length").orderBy("_group")) - F.col("pieces"))
+    number = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "start"))
+    numbered = (pieces.withColumn("_number", number - 1).join(before.drop("pieces"), ["length", "_group"])
+                .withColumn("_number", F.col("_number") + F.col("_earlier")).drop("_group", "_earlier"))
+    kept = [c for c in numbered.columns if c != "_number"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = places[:, 0] << 48 | places[:, 1]
         for batch in batches:
-            number = batch.column("number").to_numpy()
+            number = batch.column("_number").to_numpy()
             length, first, count, sequence, offset = places[
                 np.searchsorted(keys, batch.column("length").to_numpy() << 48 | number, "right") - 1].T
             turn, slot = np.divmod(number - first, np.maximum(count, 1))

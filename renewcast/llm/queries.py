@@ -44,7 +44,7 @@ def credentials(spark: SparkSession, source_dir: str) -> DataFrame:
     reported = F.filter("spans", lambda s: (s["rank"] < len(secret_scan.BASE_KINDS)) | F.array_contains(F.col("live_hashes"), s["value_hash"]))
     counts = [secret_scan.count_kind(F.col("spans"), rank).alias(f"n_{kind[0]}") for rank, kind in enumerate(secret_scan.BASE_KINDS)]
     return rows.select("doc_id", *counts, F.sha2(secret_scan.spelled(base), 256).alias("base_sha256"),
-                       secret_scan.spelled(reported).alias("spans"), secret_scan.spelled(live).alias("live_spans"))
+                       secret_scan.spelled(reported).alias("spans"), secret_scan.spelled(live).alias("live_spans"), "owners", "repositories")
 
 
 def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that also occur elsewhere."""
     cut = repeated_passages.remove_repeats(read_table(spark, source_dir, "documents"))
-    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,12 +90,17 @@ def ownership(scanned: DataFrame, widely_copied: int = WIDELY_COPIED) -> DataFra
 
 
 def judge(scanned: DataFrame, widely_copied: int = WIDELY_COPIED) -> DataFrame:
-    """``scanned`` with the hashes of its live-looking values in ``live_hashes``."""
+    """``scanned`` with the hashes of its live-looking values in ``live_hashes``, and how far its most copied value has spread.
+
+    ``owners`` and ``repositories`` count the distinct holders of that value; they are 0 for texts without credentials.
+    """
     held = scanned.select("scan_id", F.explode("spans.value_hash").alias("value_hash")).distinct()
-    live = (held.join(ownership(scanned, widely_copied).filter("live"), "value_hash")
-            .groupBy("scan_id").agg(F.collect_set("value_hash").alias("live_hashes")))
+    judged = held.join(ownership(scanned, widely_copied), "value_hash").groupBy("scan_id").agg(
+        F.collect_set(F.when(F.col("live"), F.col("value_hash"))).alias("live_hashes"),
+        F.max("owners").alias("owners"), F.max("repositories").alias("repositories"))
     none = F.array().cast("array<bigint>")
-    return scanned.join(live, "scan_id", "left").withColumn("live_hashes", F.coalesce("live_hashes", none))
+    return scanned.join(judged, "scan_id", "left").withColumns(
+        {"live_hashes": F.coalesce("live_hashes", none), "owners": F.coalesce("owners", F.lit(0)), "repositories": F.coalesce("repositories", F.lit(0))})
 
 
 def kind_name(rank: Column) -> Column:
@@ -114,7 +119,7 @@ def spelled(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "lang", widely_copied: int = WIDELY_COPIED) -> DataFrame:
     """``docs`` with every live-looking credential replaced by a mark; all rows and columns stay.
 
-    Widely copied examples are left as they are.
+    Widely copied examples are left as they are, and so are null and empty texts.
     """
     live = (judge(scan(docs, owner, repository), widely_copied).filter(F.size("live_hashes") > 0)
             .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("live_hashes"))).alias("live_hashes")))

@@ -39,17 +39,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A capture without a host or time is on no list. Every row of ``captures`` stays.
     """
-    rows = captures.drop("lists").withColumn("capture_host", host_of(F.col("url")))
+    rows = captures.drop("lists").withColumn("_host", host_of(F.col("url")))
     slot = lambda time: F.floor(F.unix_seconds(time) / SLOT_SECONDS)
     latest = rows.agg(F.max("fetched_at")).first()[0]
     spans = (listed_intervals(entries).filter(F.col("valid_from") <= F.lit(latest))
              .withColumn("slot", F.explode(F.sequence(slot(F.col("valid_from")), slot(F.least("valid_to", F.lit(latest)))))))
-    labels = F.split("capture_host", r"\.")
-    moments = (rows.select("capture_host", "fetched_at").na.drop().distinct()
+    labels = F.split("_host", r"\.")
+    moments = (rows.select("_host", "fetched_at").na.drop().distinct()
                .withColumn("host", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))))
                .withColumn("slot", slot(F.col("fetched_at"))))
     in_force = (F.col("valid_from") <= F.col("fetched_at")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     found = (moments.join(spans, ["host", "slot"]).filter(in_force)
-             .groupBy("capture_host", "fetched_at").agg(F.sort_array(F.collect_set("list_name")).alias("lists")))
-    return (rows.join(found, ["capture_host", "fetched_at"], "left")
+             .groupBy("_host", "fetched_at").agg(F.sort_array(F.collect_set("list_name")).alias("lists")))
+    return (rows.join(found, ["_host", "fetched_at"], "left")
             .select(*[c for c in captures.columns if c != "lists"], F.coalesce("lists", F.array().cast("array<string>")).alias("lists")))

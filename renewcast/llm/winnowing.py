@@ -90,15 +90,16 @@ def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame]
 
     Rows are put in order within small ranges of ids, so no window holds more than a few hundred. The
     highest row of each range is also lent to the range above it, where it comes last. ``prepare`` adds
-    columns to the rows before they are shuffled, once for each. Rows without an id are left out.
+    columns to the rows before they are shuffled, once for each. Rows without an id are left out. Of rows
+    that share an id, each but the last is followed by the next of them.
     """
     rows = docs.filter("doc_id is not null")
     id_range = F.shiftright("doc_id", group_bits)
     tops = stored(rows.groupBy(id_range.alias("key")).agg(F.max("doc_id").alias("doc_id")), "id-ranges")
     highest = tops.agg(F.max("key")).first()[0]
-    borrowers = next_lower(tops.select("key")).select(F.col("key").alias("id_range"), F.coalesce("lower", F.lit(highest)).alias("key"))
-    lent = stored(tops.join(borrowers, "key").select("doc_id", "id_range"), "lent-ids")
-    grouped = prepare(rows.withColumns({"id_range": id_range, "lent": F.lit(False)})
-                      .unionByName(rows.join(lent, "doc_id").withColumn("lent", F.lit(True))))
-    in_order = Window.partitionBy("id_range").orderBy("lent", F.desc("doc_id"), *columns)
-    return grouped.withColumns({f"next_{c}": F.lead(c).over(in_order) for c in columns}).filter("not lent").drop("id_range", "lent")
+    borrowers = next_lower(tops.select("key")).select(F.col("key").alias("_range"), F.coalesce("lower", F.lit(highest)).alias("key"))
+    lent = stored(tops.join(borrowers, "key").select("doc_id", "_range"), "lent-ids")
+    grouped = prepare(rows.withColumns({"_range": id_range, "_lent": F.lit(False)})
+                      .unionByName(rows.join(lent, "doc_id").withColumn("_lent", F.lit(True))))
+    in_order = Window.partitionBy("_range").orderBy("_lent", F.desc("doc_id"), *columns)
+    return grouped.withColumns({f"next_{c}": F.lead(c).over(in_order) for c in columns}).filter("not _lent").drop("_range", "_lent")
