@@ -23,6 +23,8 @@ OTHER = "other"
 PROFILE_BUCKETS = 512
 PROFILE_STEPS = 65_535
 DRAWS = 1 << 40
+# Cells whose rates are sent to every task; more of them are joined by a shuffle.
+MOST_BROADCAST = 100_000
 # Topic centres that move less than this between two rounds have settled.
 SETTLED = 3e-5
 
@@ -249,7 +251,8 @@ def sampling_rates(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     rows = [(*key, float(rate)) for *key, rate in zip(*(cells[m] for m in MARGINS), rates)]
     rated = docs.sparkSession.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", keep_probability double")
     kept = [c for c in docs.columns if c != "keep_probability"]
-    # Small enough to be sent to all tasks in most corpora, which Spark checks by its size.
+    if len(rows) <= MOST_BROADCAST:
+        rated = F.broadcast(rated)
     return docs.select(*kept, *[value[m].alias(n) for m, n in zip(MARGINS, names)]).join(rated, names).select(*kept, "keep_probability")
 
 

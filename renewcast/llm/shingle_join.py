@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.llm.components import connected_components
-from renewcast.llm.storage import stored
+from renewcast.llm.storage import stored, temporary_tables
 from renewcast.llm.words import mix, shared_rows, shingle_sets
 
 SKETCH_BITS = 2048
@@ -242,21 +242,25 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Null texts and texts without words have no shingles and link with nothing. Rows
     repeating a ``doc_id`` are compared by their own texts. An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
-    profiles = stored(docs.mapInArrow(
+    with temporary_tables(docs.sparkSession) as store:
+        return stored(_linked(docs.select("doc_id", "text"), words, percent, store), "near-copies")
+
+
+def _linked(docs: DataFrame, words: int, percent: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    profiles = store(docs.mapInArrow(
         _profiler(words, percent), "doc_id long, n_shingles long, node long, sketch binary, keys array<long>"), "profiles")
     keys = profiles.filter("node is not null").select("node", F.explode("keys").alias("key"))
-    shared = stored(keys.repartition("key").sortWithinPartitions("key", "node")
+    shared = store(keys.repartition("key").sortWithinPartitions("key", "node")
                     .mapInArrow(shared_rows("key", "node"), "key long, node long"), "shared-blocks")
     met = shared.select("node").distinct()
-    nodes = stored(
+    nodes = store(
         profiles.join(met.hint("merge"), "node").groupBy("node").agg(
             F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "nodes")
-    close = stored(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True), "close-pairs")
+    close = store(_candidates(shared, nodes.withColumn("component", F.col("node")), percent, forest=True), "close-pairs")
     # One shuffle of the texts, by the same plan at every size, brings those that met to their nodes.
     paired = close.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_doc"), "node")
-    texts = stored(docs.join(paired.withColumnRenamed("first_doc", "doc_id").hint("merge"), "doc_id").select("node", "text")
+    texts = store(docs.join(paired.withColumnRenamed("first_doc", "doc_id").hint("merge"), "doc_id").select("node", "text")
                    .mapInArrow(_own_texts(words), "node long, text string, n_shingles long, long_sketch binary"), "paired-texts")
 
     def side(table: DataFrame, name: str, **columns: str) -> DataFrame:
@@ -266,15 +270,15 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         sketches = {"size": "n_shingles", "sketch": "long_sketch"}
         sieved = (pairs.join(side(texts, "a", **sketches), "a").join(side(texts, "b", **sketches), "b")
                   .mapInArrow(_siever(percent), "a long, b long"))
-        return stored(sieved.join(side(texts, "a", text="text"), "a").join(side(texts, "b", text="text"), "b")
+        return store(sieved.join(side(texts, "a", text="text"), "a").join(side(texts, "b", text="text"), "b")
                       .mapInArrow(_verifier(words, percent), "a long, b long").distinct(), "links")
 
     links = verified(close)
-    components = connected_components(links)
+    components = connected_components(links, store)
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rest = verified(_candidates(shared, grouped, percent, forest=False).join(close, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        components = connected_components(links.union(rest))
+        components = connected_components(links.union(rest), store)
 
     labelled = (profiles.select("doc_id", "n_shingles", "node").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))

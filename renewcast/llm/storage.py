@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +28,39 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return it read back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs only its running tasks, and nothing is computed twice.
     """
-    path = new_folder(df.sparkSession, name)
-    with shuffles_freed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_folder(df.sparkSession, name))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored` whose tables are removed at the end of the block.
+
+    Nothing that outlives the block may still read them.
+    """
+    made: list[str] = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        made.append(new_folder(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
