@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from renewcast.llm.storage import set_aside, stored
 from renewcast.llm.words import ascii_lower, find_words, text_chunks, word_hashes
@@ -42,20 +41,18 @@ def word_profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield counts, profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-12)
 
 
+def _packed_profiles(texts: pa.Array) -> pa.Array:
+    tokens, profiles = [np.empty(0, np.int64)], []
+    for counts, profile in word_profiles(texts):
+        tokens.append(np.maximum(counts, 1))
+        profiles += [row.tobytes() for row in np.rint(profile * PROFILE_STEPS).astype(np.uint16)]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(tokens)), pa.array(profiles, pa.binary())], ["tokens", "profile"])
+
+
 def with_profiles(docs: DataFrame) -> DataFrame:
     """``docs`` with ``tokens`` (its words, at least 1) and ``profile``, its word profile in whole steps of 1 / PROFILE_STEPS."""
     rows = docs.select(*[c for c in docs.columns if c not in ("tokens", "profile")])
-
-    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, profiles = [np.empty(0, np.int64)], []
-            for counts, profile in word_profiles(batch.column("text")):
-                tokens.append(np.maximum(counts, 1))
-                profiles += [row.tobytes() for row in np.rint(profile * PROFILE_STEPS).astype(np.uint16)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(tokens)), pa.array(profiles, pa.binary())],
-                                             names=[*batch.schema.names, "tokens", "profile"])
-
-    return rows.mapInArrow(annotate, StructType([*rows.schema.fields, StructField("tokens", LongType()), StructField("profile", BinaryType())]))
+    return rows.withColumn("_words", F.arrow_udf(_packed_profiles, "tokens long, profile binary")("text")).select(*rows.columns, "_words.*")
 
 
 def _unpacked(profiles: pa.Array) -> np.ndarray:
@@ -124,15 +121,11 @@ def fit_topics(profiles: DataFrame, topics: int = 8, rounds: int = 20) -> np.nda
 
 def with_topics(profiled: DataFrame, centres: np.ndarray) -> DataFrame:
     """``profiled`` with ``topic``, the centre nearest to its ``profile``, in place of the profile."""
-    kept = [c for c in profiled.columns if c not in ("profile", "topic")]
-    rows = profiled.select(*kept, "profile")
-
-    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = _likeness(_unpacked(batch.column("profile")), centres).argmax(1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([f"topic-{t}" for t in nearest], pa.string())], names=[*kept, "topic"])
+    @F.arrow_udf("string")
+    def topic(profiles: pa.Array) -> pa.Array:
+        return pa.array([f"topic-{t}" for t in _likeness(_unpacked(profiles), centres).argmax(1)], pa.string())
 
-    return rows.mapInArrow(annotate, StructType([*rows.schema.fields[:-1], StructField("topic", StringType())]))
+    return profiled.withColumn("topic", topic("profile")).drop("profile")
 
 
 def margin_sums(weights: np.ndarray, places: np.ndarray, values: int) -> np.ndarray:

@@ -20,7 +20,6 @@ import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from renewcast.llm.storage import stored
 from renewcast.llm.words import encode_pieces, text_chunks
@@ -201,20 +200,16 @@ def assign_sequences(pieces: DataFrame, capacity: int = WINDOW) -> DataFrame:
     number = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "start"))
     numbered = (pieces.withColumn("_number", number - 1).join(before.drop("pieces"), ["length", "_group"])
                 .withColumn("_number", F.col("_number") + F.col("_earlier")).drop("_group", "_earlier"))
-    kept = [c for c in numbered.columns if c != "_number"]
+    keys = places[:, 0] << 48 | places[:, 1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = places[:, 0] << 48 | places[:, 1]
-        for batch in batches:
-            number = batch.column("_number").to_numpy()
-            length, first, count, sequence, offset = places[
-                np.searchsorted(keys, batch.column("length").to_numpy() << 48 | number, "right") - 1].T
-            turn, slot = np.divmod(number - first, np.maximum(count, 1))
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(sequence + turn), pa.array(offset + slot * length)],
-                                             names=[*kept, "sequence_id", "offset"])
-
-    schema = StructType([*numbered.select(kept).schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return numbered.mapInArrow(place, schema)
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        at = np.searchsorted(keys, length.to_numpy() << 48 | number.to_numpy(), "right") - 1
+        length, first, count, sequence, offset = places[at].T
+        turn, slot = np.divmod(number.to_numpy() - first, np.maximum(count, 1))
+        return pa.StructArray.from_arrays([pa.array(sequence + turn), pa.array(offset + slot * length)], ["sequence_id", "offset"])
+
+    return numbered.withColumn("_place", place("length", "_number")).select(*pieces.drop("_group").columns, "_place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:

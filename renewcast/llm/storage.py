@@ -16,20 +16,26 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return area(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
 
 
+# Texts are long rows: fewer at a time keep the memory of Python workers and of Spark's transfer buffers small.
+BATCH_ROWS = 2_000
+
+
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Jobs that end in this block give back the disk space of their shuffles at once, not when the driver next collects garbage."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
+def thrifty(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run in this block take texts to Python in small batches, and free the disk space of their shuffles when they end."""
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    with shuffles_freed(df.sparkSession):
+    with thrifty(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.llm.storage import shuffles_freed
+from renewcast.llm.storage import thrifty
 
 ROLL_BYTES = 64 << 20
 # Page ids per shard, as powers of two. Small tables get small shards, so that many tasks share them; from the
@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, roll_byt
     rows = pages.select("page_id", "url", "html", digest, F.lit(None).cast("long").alias("refers_to")).unionByName(
         revisits.select("page_id", *nothing, "digest", "refers_to"))
     order = ["shard", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url", "html"]
-    with shuffles_freed(pages.sparkSession):
+    with thrifty(pages.sparkSession):
         (rows.withColumn("shard", F.shiftright("page_id", shard_bits)).repartition("shard").sortWithinPartitions(*order)
          .mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
