@@ -25,9 +25,9 @@ from renewcast.operators import orders as ords
 from renewcast.operators import quality
 from renewcast.operators import sampling as smp
 from renewcast.schemas import MODEL_INPUTS
-from renewcast.plans import archive, daily_run, early_warning, erasure, modeling, reporting, scoring, training, wide
+from renewcast.plans import archive, daily_run, early_warning, erasure, modeling, reasons, reporting, scoring, training, wide
 from renewcast.sources import landing, sinks, versions
-from renewcast.sources.tables import SourceTables
+from renewcast.sources.tables import SourceTables, source_state
 from renewcast.streaming import daily_counts, order_status
 from renewcast.workspace import area, cut_lineage, fingerprint
 
@@ -187,12 +187,21 @@ def late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> DataFrame:
     """Build the training table for the cohort window, write it to the workspace and return it read back.
 
-    Each call writes a folder of its own, so a table that an earlier, still
+    Each call writes a version of its own, so a table that an earlier, still
     lazy result reads is never replaced underneath it.
     """
-    path = area(spark, "training", fingerprint(source_dir, lo, hi, now), uuid.uuid4().hex)
-    sinks.write_table(training.training_set(_tables(spark, source_dir), lo, hi, now), path)
-    return sinks.read_table(spark, path)
+    base = _training_folder(spark, source_dir, lo, hi, now)
+    return sinks.read_table(spark, versions.publish(training.training_set(_tables(spark, source_dir), lo, hi, now), base))
+
+
+def _training_folder(spark: SparkSession, source_dir: str, lo: str = LO, hi: str = HI, now: str = NOW) -> str:
+    return area(spark, "training", fingerprint(source_dir, lo, hi, now, source_state(spark, source_dir)))
+
+
+def _training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training table last built from the present source files, or a new one if they changed since."""
+    path = versions.current_path(spark, _training_folder(spark, source_dir))
+    return sinks.read_table(spark, path) if path else training_set(spark, source_dir)
 
 
 def training_set_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,7 +220,7 @@ def training_set_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_profile_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean training features of cancelled versus renewed terms."""
-    return an.feature_profile_by_label(training_set(spark, source_dir))
+    return an.feature_profile_by_label(_training_table(spark, source_dir))
 
 
 # Term lifecycle and features, scoring profile -------------------------------------------------
@@ -423,6 +432,12 @@ def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return membership.revenue_bridge(membership.customer_months(t.user_subscriptions, t.subscriptions))
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str, now: str = NOW) -> DataFrame:
+    """What each customer has paid, and is likely to pay over the next year."""
+    t = _tables(spark, source_dir)
+    return membership.customer_lifetime_value(t.user_subscriptions, t.subscriptions, now)
+
+
 # Early warnings ------------------------------------------------------------------------------
 
 
@@ -438,6 +453,11 @@ def early_warning_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return early_warning.backtest(sinks.read_table(spark, path))
 
 
+def avoidable_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellations that late, cancelled, declined or complained-about orders add over comparable terms without them."""
+    return early_warning.avoidable_churn(early_warning_set(spark, source_dir))
+
+
 def warning_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each plan-2 term cancelled in spring 2021, the days between its first listing and its cancellation."""
     return early_warning.warning_lead_time(_tables(spark, source_dir))
@@ -455,7 +475,7 @@ def _fit(spark: SparkSession, source_dir: str) -> str:
 
     Each fit is a new version of the run folder; returns the version's folder.
     """
-    fitted = modeling.train_and_evaluate(training_set(spark, source_dir), SEED)
+    fitted = modeling.train_and_evaluate(_training_table(spark, source_dir), SEED)
     version, folder = versions.new_folder(_run_dir(spark, source_dir))
     mdl.save_model(fitted.model, folder + "/model")
     sinks.write_table(fitted.metrics, folder + "/metrics")
@@ -475,19 +495,19 @@ def _saved_model(spark: SparkSession, source_dir: str) -> PipelineModel:
 
 def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
     """The deduplicated 11 model inputs and label of the training table, type coded alphabetically."""
-    tr = training_set(spark, source_dir)
+    tr = _training_table(spark, source_dir)
     return smp.as_model_input(smp.model_frame(tr, smp.fit_type_coding(tr)))
 
 
 def balanced_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model input with the larger class cut, without replacement, to the size of the smaller."""
-    tr = training_set(spark, source_dir)
+    tr = _training_table(spark, source_dir)
     return smp.as_model_input(smp.balanced_sample(smp.model_frame(tr, smp.fit_type_coding(tr)), SEED))
 
 
 def split_train_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """The balanced sample split exactly 80/20 into train and test rows, seed 7, not stratified."""
-    split, _ = modeling.prepare_split(training_set(spark, source_dir), SEED)
+    split, _ = modeling.prepare_split(_training_table(spark, source_dir), SEED)
     return split.select("user_subscription_id", "split", "actual_Y")
 
 
@@ -507,7 +527,7 @@ def fit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the test rows with the fitted model and with a copy loaded back from its folder."""
-    fitted = modeling.train_and_evaluate(training_set(spark, source_dir), SEED)
+    fitted = modeling.train_and_evaluate(_training_table(spark, source_dir), SEED)
     path = area(spark, "round_trip", fingerprint(source_dir), uuid.uuid4().hex) + "/model"
     mdl.save_model(fitted.model, path)
     loaded = mdl.load_model(path)
@@ -552,6 +572,14 @@ def risk_report(spark: SparkSession, source_dir: str, as_of: str = AS_OF, now: s
     return report
 
 
+def risk_reasons(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """For each term in the report, how much each model input adds to its predicted risk, largest first."""
+    model = _saved_model(spark, source_dir)
+    renewed = model_input(spark, source_dir).where(F.col("actual_Y") == "renew")
+    numbers = renewed.select(*[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS])
+    return reasons.risk_reasons(model, scoring_set(spark, source_dir, as_of), numbers, as_of)
+
+
 def at_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The risk report summarised by days left: rows, in progress, cancelled, predicted cancels, mean probability."""
     model = _saved_model(spark, source_dir)

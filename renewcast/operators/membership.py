@@ -12,6 +12,9 @@ from renewcast.functions.time import floor_days, micros_between, month_start, ts
 from renewcast.operators.lifecycle import paid_terms
 
 
+MEMBERSHIP_COLUMNS = ("user_id", "membership_no", "start_date", "end_date", "terms", "fees", "outcome")
+
+
 def memberships(user_subscriptions: DataFrame, subscriptions: DataFrame, now: str, gap_days: int = 10) -> DataFrame:
     """Join each user's paid terms into memberships without a break of more than ``gap_days`` days.
 
@@ -21,6 +24,11 @@ def memberships(user_subscriptions: DataFrame, subscriptions: DataFrame, now: st
     (ended over ``gap_days`` before ``now``) or 'running'. Terms without a user, or with an end
     missing or before their start, are left out.
     """
+    return _with_last_plan(user_subscriptions, subscriptions, now, gap_days).select(*MEMBERSHIP_COLUMNS)
+
+
+def _with_last_plan(user_subscriptions: DataFrame, subscriptions: DataFrame, now: str, gap_days: int = 10) -> DataFrame:
+    """:func:`memberships` with ``last_plan``, the plan of the term that ends last."""
     plans = subscriptions.select(F.col("id").alias("subscription_id"), "fee")
     terms = paid_terms(user_subscriptions).where(F.col("user_id").isNotNull() & (F.col("start_date") <= F.col("end_date")))
     by_start = Window.partitionBy("user_id").orderBy("start_date", "end_date", "user_subscription_id")
@@ -34,14 +42,14 @@ def memberships(user_subscriptions: DataFrame, subscriptions: DataFrame, now: st
         F.max("end_date").alias("end_date"),
         F.count("*").alias("terms"),
         F.sum(F.coalesce("fee", F.lit(0.0))).alias("fees"),
-        F.max(F.struct("end_date", "user_subscription_id", "cancelled_at"))["cancelled_at"].alias("_cancelled"),
+        F.max(F.struct("end_date", "user_subscription_id", "cancelled_at", "subscription_id")).alias("last"),
     )
     outcome = (
-        F.when(F.col("_cancelled").isNotNull(), "cancelled")
+        F.when(F.col("last.cancelled_at").isNotNull(), "cancelled")
         .when(floor_days(F.col("end_date"), ts(now)) > gap_days, "lapsed")
         .otherwise("running")
     )
-    return found.withColumn("outcome", outcome).drop("_cancelled")
+    return found.select("*", outcome.alias("outcome"), F.col("last.subscription_id").alias("last_plan"))
 
 
 def customer_months(user_subscriptions: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -87,3 +95,48 @@ def revenue_bridge(months: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(here, F.col("revenue"))), F.lit(0.0)).alias("revenue"),
         *split("new"), *split("returning"), *split("continuing"), *split("lost"),
     )
+
+
+def expected_days(lives: DataFrame, horizon_days: int = 365) -> DataFrame:
+    """For each age in days, how many of the next ``horizon_days`` days a membership of that age is likely to last.
+
+    ``lives`` has the ``age`` of each membership, at its end or today, and whether it has ``ended``. The share
+    that outlives an age is the product, over all ages up to it, of the share of those that reached the age
+    and did not end at it. One row per day of age, so the sums over all ages are small.
+    """
+    ages = lives.groupBy("age").agg(F.count_if("ended").alias("ends"), F.count("*").alias("n"))
+    older = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, 0)
+    kept = ages.select("age", (1 - F.col("ends") / F.sum("n").over(older)).alias("kept"))
+    grid = ages.agg(F.max("age").alias("oldest")).select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("oldest") + horizon_days)).alias("age"))
+    by_age = Window.orderBy("age")
+    alive = grid.join(kept, "age", "left").select(
+        "age", F.product(F.coalesce("kept", F.lit(1.0))).over(by_age.rowsBetween(Window.unboundedPreceding, 0)).alias("alive")
+    )
+    ahead = F.sum("alive").over(by_age.rowsBetween(1, horizon_days))
+    return alive.select("age", F.try_divide(ahead, F.col("alive")).alias("expected_days"))
+
+
+def customer_lifetime_value(user_subscriptions: DataFrame, subscriptions: DataFrame, now: str) -> DataFrame:
+    """What each customer has paid by ``now``, and is likely to pay in the year after it.
+
+    Later starts and cancellations are not known yet and don't count. The fees to come are those of the plan
+    held last, for the days that a running membership of its age is expected to last.
+    """
+    known = user_subscriptions.where(F.col("start_date") < ts(now)).withColumn(
+        "cancelled_at", F.when(F.col("cancelled_at") < ts(now), F.col("cancelled_at"))
+    )
+    found = _with_last_plan(known, subscriptions, now)
+    running = F.col("outcome") == "running"
+    found = found.withColumn("age", floor_days("start_date", F.when(running, ts(now)).otherwise(F.col("end_date"))))
+    days = expected_days(found.select("age", (~running).alias("ended")))
+    rates = subscriptions.select(F.col("id").alias("last_plan"), F.try_divide(F.col("fee"), F.col("term_days")).alias("daily_fee"))
+    # A user has one running membership at most.
+    ahead = found.where(running).select("user_id", "age", "last_plan").join(days, "age").join(rates, "last_plan", "left")
+    per_user = found.groupBy("user_id").agg(F.sum("fees").alias("past_fees"))
+    nothing = F.lit(0.0)
+    return (
+        per_user.join(ahead, "user_id", "left")
+        .withColumn("expected_days", F.coalesce("expected_days", nothing))
+        .withColumn("expected_fees", F.coalesce(F.col("expected_days") * F.col("daily_fee"), nothing))
+        .select("user_id", "past_fees", "expected_days", "expected_fees", (F.col("past_fees") + F.col("expected_fees")).alias("lifetime_value"))
+    )

@@ -17,7 +17,7 @@ from renewcast.workspace import cut_lineage
 def value_counts(df: DataFrame, by: Sequence[str], value: str, width: int) -> DataFrame:
     """Distinct values per group with how many rows have one (``n``), how many have less (``below``) and the group's ``total``.
 
-    ``value`` is a whole number; nulls are left out, and so are groups with a null key. Values are
+    ``value`` is a number; nulls are left out, and so are groups with a null key. Values are
     ordered within ranges of ``width``: one task orders the values of a range, another the group's ranges.
     """
     keys = [*by, "_range"]

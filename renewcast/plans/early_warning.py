@@ -107,6 +107,41 @@ def early_warning_set(
     )
 
 
+TROUBLES = {"late": "late_orders", "cancelled": "total_cancel", "declined": "payment_declined_orders", "issue": "total_order_issues"}
+
+
+def avoidable_churn(warnings: DataFrame) -> DataFrame:
+    """How many cancellations each kind of trouble adds over comparable terms without it.
+
+    Terms are comparable when they have equally many orders and are both a user's first or both not.
+    Only counts per such group meet, not the terms. A term counts under each of its troubles; every kind has a row.
+    """
+    cancel = F.col("actual_Y") == "cancel"
+    kinds = F.array(*[F.struct(F.lit(name).alias("trouble"), (F.col(c) > 0).alias("hit")) for name, c in TROUBLES.items()])
+    terms = warnings.select("orders", (F.col("earlier_terms") == 0).alias("first"), cancel.alias("cancel"), F.inline(kinds))
+    hit = F.col("hit")
+    groups = terms.groupBy("trouble", "orders", "first").agg(
+        F.count_if(hit).alias("terms"), F.count_if(hit & F.col("cancel")).alias("cancelled"),
+        F.count_if(~hit).alias("others"), F.count_if(~hit & F.col("cancel")).alias("others_cancelled"),
+    )
+    matched = F.col("others") > 0
+    sums = groups.groupBy("trouble").agg(
+        F.sum("terms").alias("affected"), F.sum(F.when(matched, F.col("terms"))).alias("matched"),
+        F.sum(F.when(matched, F.col("cancelled"))).alias("cancelled"),
+        F.sum(F.when(matched, F.col("terms") * F.col("others_cancelled") / F.col("others"))).alias("expected"),
+        F.sum(F.col("cancelled") + F.col("others_cancelled")).alias("all_cancelled"),
+    )
+    every = warnings.sparkSession.createDataFrame([(name,) for name in TROUBLES], "trouble string")
+    counts = every.join(sums, "trouble", "left").withColumns(
+        {c: F.coalesce(c, F.lit(0)) for c in ("affected", "matched", "cancelled")} | {"expected": F.coalesce("expected", F.lit(0.0))}
+    )
+    avoidable = F.col("cancelled") - F.col("expected")
+    return counts.select(
+        "trouble", "affected", "matched", "cancelled", "expected", avoidable.alias("avoidable"),
+        F.try_divide(avoidable, F.col("all_cancelled").cast("double")).alias("share"),
+    )
+
+
 def _months(first: str, last: str) -> list[_dt.date]:
     month, end, found = _dt.date.fromisoformat(first), _dt.date.fromisoformat(last), []
     while month <= end:

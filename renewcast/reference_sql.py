@@ -636,6 +636,44 @@ SELECT w.user_subscription_id, w.cutoff, coalesce(a.orders, 0) AS orders, coales
   r.avg_rating, {_days('a.last_order', 'w.cutoff')} AS no_order_days,
   (SELECT count(*) FROM eligible e WHERE e.user_id = w.user_id AND e.start_date < w.start_date) AS earlier_terms, w.actual_Y
 FROM w LEFT JOIN a USING (user_subscription_id) LEFT JOIN r USING (user_subscription_id)"""
+AVOIDABLE_CHURN = "WITH e AS (" + EARLY_WARNING_SET + """),
+t AS (
+  SELECT e.*, actual_Y = 'cancel' AS c, earlier_terms = 0 AS first, k.trouble, CASE k.trouble WHEN 'late' THEN late_orders > 0
+    WHEN 'cancelled' THEN total_cancel > 0 WHEN 'declined' THEN payment_declined_orders > 0 ELSE total_order_issues > 0 END AS hit
+  FROM e, (VALUES ('late'), ('cancelled'), ('declined'), ('issue')) k(trouble)
+),
+m AS (
+  SELECT t.*, (SELECT avg(CASE WHEN o.c THEN 1.0 ELSE 0 END) FROM t o WHERE o.trouble = t.trouble AND NOT o.hit
+               AND o.orders = t.orders AND o.first = t.first) AS rate
+  FROM t
+)
+SELECT trouble, count(*) FILTER (WHERE hit) AS affected, count(*) FILTER (WHERE hit AND rate IS NOT NULL) AS matched,
+  count(*) FILTER (WHERE hit AND c AND rate IS NOT NULL) AS cancelled, coalesce(sum(rate) FILTER (WHERE hit), 0) AS expected,
+  count(*) FILTER (WHERE hit AND c AND rate IS NOT NULL) - coalesce(sum(rate) FILTER (WHERE hit), 0) AS avoidable,
+  (count(*) FILTER (WHERE hit AND c AND rate IS NOT NULL) - coalesce(sum(rate) FILTER (WHERE hit), 0)) / nullif(count(*) FILTER (WHERE c), 0) AS share
+FROM m GROUP BY trouble"""
+CUSTOMER_LIFETIME_VALUE = "WITH known AS (SELECT * REPLACE (CASE WHEN cancelled_at < " + NOW + " THEN cancelled_at END AS cancelled_at) " + f"""
+  FROM main.user_subscriptions WHERE start_date < {NOW}),
+ms AS (""" + MEMBERSHIPS.replace("FROM user_subscriptions us", "FROM known us") + f"""),
+lives AS (
+  SELECT *, CASE WHEN outcome = 'running' THEN {_days('start_date', NOW)} ELSE {_days('start_date', 'end_date')} END AS age FROM ms
+),
+hazard AS (
+  SELECT age AS u, 1 - count(*) FILTER (WHERE outcome <> 'running') / (SELECT count(*) FROM lives o WHERE o.age >= lives.age) AS kept
+  FROM lives GROUP BY age
+),
+grid AS (SELECT unnest(range(0, (SELECT max(age) + 366 FROM lives))) AS t),
+alive AS (SELECT t, coalesce((SELECT product(kept) FROM hazard WHERE u <= t), 1) AS s FROM grid),
+ahead AS (
+  SELECT l.user_id, (SELECT sum(b.s) FROM alive b WHERE b.t > l.age AND b.t <= l.age + 365) / a.s AS days,
+    (SELECT s.fee / s.term_days FROM known k LEFT JOIN subscriptions s ON s.id = k.subscription_id
+     WHERE k.user_id = l.user_id AND is_trial = 0 AND start_date <= end_date ORDER BY k.end_date DESC, k.id DESC LIMIT 1) AS fee
+  FROM lives l JOIN alive a ON a.t = l.age WHERE outcome = 'running'
+),
+paid AS (SELECT user_id, sum(fees) AS past_fees FROM ms GROUP BY user_id)
+SELECT p.user_id, past_fees, coalesce(days, 0) AS expected_days, coalesce(days * fee, 0) AS expected_fees,
+  past_fees + coalesce(days * fee, 0) AS lifetime_value
+FROM paid p LEFT JOIN ahead USING (user_id)"""
 ERASE_INACTIVE_USERS = f"""
 WITH u AS (SELECT user_id FROM user_subscriptions WHERE user_id IS NOT NULL GROUP BY user_id
            HAVING count(*) = count(*) FILTER (WHERE end_date < {NOW} - INTERVAL 365 DAY)),

@@ -23,6 +23,16 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
     return conform(spark.read.format(fmt).load(path), table)
 
 
+def source_state(spark: SparkSession, root: str, fmt: str = "parquet") -> str:
+    """Names, sizes and times of the source tables' files: equal only while no file was added, removed or rewritten."""
+    found = []
+    for table in SCHEMAS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.{fmt}")
+        for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path):
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(found))
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The seven tables one run reads."""

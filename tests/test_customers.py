@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import T, order, tables, term
@@ -29,6 +30,15 @@ def test_a_long_term_bridges_the_gap_after_a_short_one(spark):
                    (2, 1, day(350), day(355), 1, 39.0, "running")]
 
 
+def test_value_to_come_counts_only_what_is_known_by_now(spark):
+    t = tables(spark, subscriptions=[{"id": 2, "fee": 30.0, "term_days": 30}, {"id": 6, "fee": None, "term_days": 30}], user_subscriptions=[
+        term(1, 1, day(0), day(10)), term(2, 2, day(30), day(50), cancelled=day(45)), term(3, 3, day(30), day(50), plan=6), term(4, 4, day(41), day(50)),
+    ])
+    got = {r["user_id"]: pytest.approx(tuple(r)[1:]) for r in membership.customer_lifetime_value(t.user_subscriptions, t.subscriptions, "2021-02-10").collect()}
+    # User 1 ended at 10 days. The two others are 10 days old, so nothing is known to end later: all 365 days are expected.
+    assert got == {1: (30.0, 0.0, 0.0, 30.0), 2: (30.0, 365.0, 365.0, 395.0), 3: (0.0, 365.0, 0.0, 0.0)}
+
+
 def test_revenue_follows_customers_through_the_months(spark):
     t = tables(spark, user_subscriptions=[
         term(1, 1, T(2021, 1, 17), T(2021, 2, 16)), term(2, 1, T(2021, 4, 1), T(2021, 5, 1)), term(3, 2, T(2021, 1, 1), T(2021, 1, 1)),

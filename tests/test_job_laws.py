@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from renewcast import jobs
 from renewcast.plans import scoring, training
+from renewcast.schemas import MODEL_INPUTS
 from renewcast.sources.tables import SourceTables
 
 
@@ -84,6 +85,32 @@ def test_model_queries_obey_their_laws(spark, source):
         assert summary[r["remaining_days_sub"]]["rows"] == r["count"]
 
 
+def test_risk_reasons_explain_the_report(spark, source):
+    rows = jobs.risk_reasons(spark, source).toPandas()
+    report = jobs.risk_report(spark, source).groupBy("user_subscription_id").agg(F.collect_set("cancel_prob").alias("p")).collect()
+    assert set(rows["user_subscription_id"]) == {r["user_subscription_id"] for r in report}
+    probs = {r["user_subscription_id"]: r["p"] for r in report}
+    for term, group in rows.groupby("user_subscription_id"):
+        group = group.sort_values("rank")
+        assert sorted(group["reason"]) == sorted(MODEL_INPUTS) and list(group["rank"]) == list(range(1, 12))
+        assert set(group["cancel_prob"]) <= set(probs[term]) and group["cancel_prob"].nunique() == 1
+        assert list(group["effect"]) == sorted(group["effect"], reverse=True)
+    assert (rows[rows["value"] == rows["typical"]]["effect"] == 0).all()
+    renewed = jobs.model_input(spark, source).where("actual_Y = 'renew'").toPandas()
+    for name, typical in rows.groupby("reason")["typical"].first().items():
+        values = sorted(renewed[name].dropna().astype(float))
+        assert typical == values[(len(values) + 1) // 2 - 1]
+
+
+def test_training_table_is_built_once_for_each_state_of_the_files(spark, source, scratch):
+    for name, table in SourceTables.load(spark, source).as_dict().items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    first = jobs.training_set(spark, scratch).inputFiles()
+    assert jobs._training_table(spark, scratch).inputFiles() == first
+    SourceTables.load(spark, source).meal_ratings.limit(1).write.mode("append").parquet(f"{scratch}/meal_ratings.parquet")
+    assert not set(jobs._training_table(spark, scratch).inputFiles()) & set(first)
+
+
 def test_balanced_and_split_sizes(spark, source):
     sample = jobs.balanced_sample(spark, source)
     counts = [r["count"] for r in sample.groupBy("actual_Y").count().collect()]
