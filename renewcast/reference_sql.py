@@ -697,22 +697,6 @@ SELECT user_subscription_id, CAST(schedule_on AS DATE) AS delivery_date, count(*
   count(*) FILTER (WHERE status IN (5, 10)) AS delivered, count(*) FILTER (WHERE status = 8) AS cancelled,
   count(*) FILTER (WHERE status IN (6, 7)) AS payment_declined
 FROM o WHERE user_subscription_id IS NOT NULL AND schedule_on IS NOT NULL GROUP BY 1, 2"""
-CSV_SCAN = """
-SELECT id, user_id, subscription_id, promo_id, is_trial, start_date, end_date, cancelled_at, created_at, updated_at
-FROM user_subscriptions"""
-MERGE_SUBSCRIPTION_CHANGES = """
-WITH cut AS (SELECT TIMESTAMP '2021-06-01 00:00:00' AS t),
-base AS (
-  SELECT id, user_id, subscription_id, promo_id, is_trial, start_date, end_date,
-    CASE WHEN cancelled_at >= (SELECT t FROM cut) THEN NULL ELSE cancelled_at END AS cancelled_at, created_at, updated_at
-  FROM user_subscriptions WHERE created_at < (SELECT t FROM cut)
-),
-changes AS (
-  SELECT id, user_id, subscription_id, promo_id, is_trial, start_date, end_date, cancelled_at, created_at, updated_at
-  FROM user_subscriptions WHERE updated_at >= (SELECT t FROM cut)
-)
-SELECT * FROM base WHERE id NOT IN (SELECT id FROM changes)
-UNION ALL SELECT * FROM changes"""
 
 
 def reference_sql() -> dict[str, str]:
