@@ -28,7 +28,7 @@ from renewcast.schemas import MODEL_INPUTS
 from renewcast.plans import archive, daily_run, early_warning, erasure, modeling, reasons, reporting, scoring, training, wide
 from renewcast.sources import landing, sinks, versions
 from renewcast.sources.tables import SourceTables, source_state
-from renewcast.streaming import daily_counts, order_status
+from renewcast.streaming import daily_counts, order_status, trouble
 from renewcast.workspace import area, cut_lineage, fingerprint
 
 log = logging.getLogger(__name__)
@@ -633,13 +633,22 @@ def _stream_source(source_dir: str, table: str) -> str:
 
 def order_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the status stream over the history table until caught up; return the current result table."""
-    work = area(spark, "streams", "order_status", fingerprint(source_dir))
+    work = area(spark, "streams", "top_status", fingerprint(source_dir))
     order_status.start(spark, _stream_source(source_dir, "order_histories"), work + "/result", work + "/checkpoint").awaitTermination()
     return order_status.current(spark, work + "/result")
 
 
 def daily_order_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the daily-counts stream over the order table until caught up; return the current counts."""
-    work = area(spark, "streams", "daily_counts", fingerprint(source_dir))
+    work = area(spark, "streams", "counts_by_day", fingerprint(source_dir))
     daily_counts.start(spark, _stream_source(source_dir, "meal_orders"), work + "/result", work + "/checkpoint").awaitTermination()
     return daily_counts.current(spark, work + "/result")
+
+
+def trouble_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the trouble stream over status events and complaints until caught up; return the terms with four troubled orders in a week."""
+    work = area(spark, "streams", "trouble", fingerprint(source_dir))
+    t = _tables(spark, source_dir)
+    histories, issues = (_stream_source(source_dir, name) for name in ("order_histories", "order_issue"))
+    trouble.start(spark, histories, issues, t.meal_orders, t.user_subscriptions, work + "/result", work + "/checkpoint").awaitTermination()
+    return trouble.current(spark, work + "/result")

@@ -697,6 +697,24 @@ SELECT user_subscription_id, CAST(schedule_on AS DATE) AS delivery_date, count(*
   count(*) FILTER (WHERE status IN (5, 10)) AS delivered, count(*) FILTER (WHERE status = 8) AS cancelled,
   count(*) FILTER (WHERE status IN (6, 7)) AS payment_declined
 FROM o WHERE user_subscription_id IS NOT NULL AND schedule_on IS NOT NULL GROUP BY 1, 2"""
+TROUBLE_ALERTS = """
+WITH trouble AS (
+  SELECT order_id, created_at AS t FROM order_histories
+  WHERE status IN (6, 7, 8) OR (status = 5 AND abs(epoch_us(expected_time) - epoch_us(created_at)) > 900000000)
+  UNION ALL SELECT order_id, created_at FROM order_issue WHERE issue_id IS NOT NULL
+),
+turned AS (
+  SELECT o.user_subscription_id, o.id, min(t) AS t
+  FROM trouble JOIN meal_orders o ON o.id = order_id JOIN user_subscriptions u ON u.id = o.user_subscription_id
+  WHERE (u.cancelled_at IS NULL OR t < u.cancelled_at) AND (u.end_date IS NULL OR t < u.end_date) GROUP BY ALL
+),
+counted AS (
+  SELECT a.user_subscription_id, a.id, a.t, count(*) AS n
+  FROM turned a JOIN turned b ON b.user_subscription_id = a.user_subscription_id AND b.t BETWEEN a.t - INTERVAL 168 HOUR AND a.t
+  WHERE a.t IS NOT NULL GROUP BY ALL
+)
+SELECT user_subscription_id, min(t) AS alerted_at, arg_min(n, t) AS troubled_orders
+FROM counted WHERE n >= 4 GROUP BY user_subscription_id"""
 
 
 def reference_sql() -> dict[str, str]:

@@ -3,7 +3,8 @@
 Order ids are deduplicated with streaming state (a repeated delivery of an
 order is dropped), then counts per (term, delivery date) are a stateful
 aggregation in update mode. Late orders for an old date still count: no
-watermark is used, so state keeps every seen order id.
+watermark is used, so state keeps every seen order id. Counts only ever
+grow, so the largest count seen for a key is its current one.
 """
 
 from __future__ import annotations
@@ -13,9 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from renewcast.schemas import CANCELLED, DELIVERED, DELIVERED_TO_CONCIERGE, PAYMENT_DECLINED, SCHEMAS
-from renewcast.streaming.sinks import batch_writer, current_rows
+from renewcast.sources.versions import read_current
+from renewcast.streaming.sinks import CurrentTable, start_query
 
 KEYS = ["user_subscription_id", "delivery_date"]
+COUNTS = ["orders", "delivered", "cancelled", "payment_declined"]
+
+
+def _largest_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in COUNTS])
 
 
 def start(
@@ -34,14 +41,10 @@ def start(
         F.count_if(status == CANCELLED).alias("cancelled"),
         F.count_if(status.isin(*PAYMENT_DECLINED)).alias("payment_declined"),
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(result_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    table = CurrentTable(result_path)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.fold_in(batch, _largest_counts))
+    return start_query(writer, checkpoint_path, available_now)
 
 
 def current(spark: SparkSession, result_path: str) -> DataFrame:
-    return current_rows(spark, result_path, KEYS).select(*KEYS, "orders", "delivered", "cancelled", "payment_declined")
+    return read_current(spark, result_path).select(*KEYS, *COUNTS)

@@ -1,21 +1,24 @@
 """Each order's top history status, kept current as status events stream in.
 
-A stateful streaming aggregation keeps, per order, the event that ranks
-highest (status, then latest ``created_at``, then latest ``expected_time``).
-The ranking is a maximum, so late and repeated events need no watermark
-and never change the result once seen. Progress and state live in the
-checkpoint folder; each batch's changed orders land idempotently.
+The event that ranks highest (status, then latest ``created_at``, then
+latest ``expected_time``) is a maximum, so late and repeated events need
+neither a watermark nor streaming state: each batch is folded into the
+result table, and the checkpoint folder only holds the progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from renewcast.operators.orders import top_history_event
+from renewcast.operators.orders import top_history_status
 from renewcast.schemas import SCHEMAS
-from renewcast.streaming.sinks import batch_writer, current_rows
+from renewcast.sources.versions import read_current
+from renewcast.streaming.sinks import CurrentTable, start_query
+
+
+def _top_events(events: DataFrame) -> DataFrame:
+    return top_history_status(events).withColumnRenamed("history_status", "status")
 
 
 def start(
@@ -23,24 +26,15 @@ def start(
 ) -> StreamingQuery:
     """Start the stream over ``source`` (a folder or glob of Parquet event files)."""
     events = spark.readStream.schema(SCHEMAS["order_histories"]).parquet(source)
-    top = events.groupBy("order_id").agg(F.max(top_history_event(events)).alias("top"))
-    changed = top.select(
-        "order_id",
-        F.col("top.status").alias("history_status"),
-        F.col("top.expected_time").alias("expected_time"),
-        F.col("top.created_at").alias("created_at"),
-    )
-    writer = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(result_path))
-        .option("checkpointLocation", checkpoint_path)
+    table = CurrentTable(result_path)
+    writer = events.select("order_id", "status", "expected_time", "created_at").writeStream.foreachBatch(
+        lambda batch, _: table.fold_in(batch, _top_events)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_query(writer, checkpoint_path, available_now)
 
 
 def current(spark: SparkSession, result_path: str) -> DataFrame:
     """The current top status per order."""
-    return current_rows(spark, result_path, ["order_id"]).select(
-        "order_id", "history_status", "expected_time", "created_at"
+    return read_current(spark, result_path).select("order_id", "status", "expected_time", "created_at").withColumnRenamed(
+        "status", "history_status"
     )
