@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from renewcast.operators import analytics
 from renewcast.operators import model as mdl
 from renewcast.operators import sampling as smp
 from renewcast.schemas import MODEL_INPUTS
@@ -77,3 +78,19 @@ def test_metrics_zero_over_zero_is_zero(spark):
     df = spark.createDataFrame([("renew", "renew")], "actual_Y string, predicted_Y string")
     r = {x["positive_label"]: x for x in mdl.classification_metrics(df).collect()}["cancel"]
     assert (r["precision"], r["recall"], r["f1"], r["accuracy"]) == (0.0, 0.0, 0.0, 100.0)
+
+
+def test_the_planted_behaviour_is_the_most_important(planted):
+    rows, coding = planted
+    weights = dict(mdl.feature_importance(mdl.fit_classifier(rows, coding, seed=7, maxIter=3)))
+    assert tuple(weights) == MODEL_INPUTS and sum(weights.values()) == pytest.approx(1)
+    assert max(weights, key=weights.get) == "total_cancel" and weights["otif_late"] == 0
+
+
+def test_drift_of_inputs_per_scoring_date(spark):
+    rows = spark.createDataFrame(
+        [(1, "cancel", "new", 2, True), (1, "renew", "renew", 4, False), (1, "renew", "renew", None, None), (2, "renew", "new", None, True)],
+        "as_of int, actual_Y string, subscription_type string, total_cancel int, last_failed_order boolean")
+    drift = analytics.input_drift(rows, ("subscription_type", "total_cancel", "last_failed_order"))
+    assert drift.columns == ["as_of", "rows", "cancelled", "share_new", "mean_total_cancel", "mean_last_failed_order"]
+    assert sorted(map(tuple, drift.collect())) == [(1, 3, 1, pytest.approx(1 / 3), 3.0, 0.5), (2, 1, 0, 1.0, None, 1.0)]
