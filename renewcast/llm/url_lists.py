@@ -45,8 +45,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     spans = (listed_intervals(entries).filter(F.col("valid_from") <= F.lit(latest))
              .withColumn("slot", F.explode(F.sequence(slot(F.col("valid_from")), slot(F.least("valid_to", F.lit(latest)))))))
     labels = F.split("_host", r"\.")
+    # Parents shorter than any listed host can't match. Without them, no domain such as com gathers most captures.
+    shortest = entries.agg(F.min(F.size(F.split("host", r"\.")))).first()[0] or 1
+    starts = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda at: at <= F.size(labels) - shortest + 1)
     moments = (rows.select("_host", "fetched_at").na.drop().distinct()
-               .withColumn("host", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))))
+               .withColumn("host", F.explode(F.transform(starts, lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))))
                .withColumn("slot", slot(F.col("fetched_at"))))
     in_force = (F.col("valid_from") <= F.col("fetched_at")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     found = (moments.join(spans, ["host", "slot"]).filter(in_force)
