@@ -31,12 +31,13 @@ def without_inactive_users(tables: SourceTables, now: str, keep_days: int = KEEP
     """The seven tables without the rows of inactive users.
 
     The ids of the erased terms and orders are looked up once. Rows are matched by anti joins, which
-    keep null keys, need no grouping, and let adaptive execution split a key with very many rows.
+    keep null keys and need no grouping. Only the erased ids are held in memory, in hash tables: the tables'
+    own rows stream past unsorted, so an order with very many events takes no more memory than others.
     """
-    users = inactive_users(tables.user_subscriptions, now, keep_days)
-    terms = tables.user_subscriptions.join(users, "user_id", "left_semi").select(F.col("id").alias("user_subscription_id"))
+    users = inactive_users(tables.user_subscriptions, now, keep_days).hint("shuffle_hash")
+    terms = tables.user_subscriptions.join(users, "user_id", "left_semi").select(F.col("id").alias("user_subscription_id")).hint("shuffle_hash")
     orders = tables.meal_orders.join(terms, "user_subscription_id", "left_semi").select(F.col("id").alias("order_id"))
-    orders = cut_lineage(orders)
+    orders = cut_lineage(orders).hint("shuffle_hash")
 
     def rest(table: DataFrame, gone: DataFrame, key: str) -> DataFrame:
         return table.join(gone, key, "left_anti").select(table.columns)

@@ -96,3 +96,10 @@ def test_erasing_cascades_and_is_done_once(spark, scratch):
     assert sorted(r["order_id"] for r in kept.order_details.collect()) == [2, 2, 88]
     again = erasure.erase_inactive_users(spark, kept, scratch, "2022-01-01").collect()
     assert [r["table_name"] for r in again] == list(TABLES) and all(r["erased"] == 0 for r in again)
+
+
+def test_erasing_sorts_no_table(spark):
+    kept = erasure.without_inactive_users(tables(spark), "2022-01-01").as_dict()
+    for name in set(TABLES) - {"subscriptions"}:
+        plan = kept[name]._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan, name
